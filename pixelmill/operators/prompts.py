@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from pixelmill.functions.checks import require
 from pixelmill.functions.rng import hash48, uniform
 
 DEFAULT_PROMPT_COLUMNS = ("improved_prompt", "prompt")
@@ -84,8 +85,7 @@ def validate_samples(df: DataFrame, prompt_columns: Sequence[str] = DEFAULT_PROM
     if on_error == "drop":
         return df.filter(reason.isNull())
     if on_error == "raise":
-        checked = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("invalid prompts: "), reason)))
-        return df.withColumn("_pm_check", checked).drop("_pm_check")
+        return require(df, reason.isNull(), F.concat(F.lit("invalid prompts: "), reason))
     raise ValueError(f"on_error must be raise, flag or drop, not {on_error!r}")
 
 
