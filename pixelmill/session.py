@@ -66,3 +66,17 @@ def ship_package(spark: SparkSession) -> None:
 def table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def bounded_arrow_batches(spark: SparkSession, rows: int = 256) -> None:
+    """Cap Arrow batches sent to Python at ``rows`` rows, for stages over encoded images.
+
+    Also lets a partitioned write keep one open file per partition value instead of sorting
+    wide rows first.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current > rows:
+        spark.conf.set(key, str(rows))
+    if int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")) < 32:
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "32")
