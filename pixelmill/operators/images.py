@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     ArrayType, BinaryType, BooleanType, FloatType, IntegerType, StructField, StructType,
 )
 
-from pixelmill.functions.png import decode_png
+from pixelmill.functions.png import decode_png, encode_png
 from pixelmill.functions.resample import resize, resize_chw
 from pixelmill.functions.rng import hash48, uniform
 
@@ -183,6 +183,8 @@ def _render_one(data, spec: dict, th, tw, cy, cx, flip) -> tuple:
     if flip:
         out = out[:, ::-1]
     out = np.ascontiguousarray(out)
+    if mode == "png":
+        return ("png", out.shape, encode_png(out))
     return ("pixels", out.shape, out.tobytes())
 
 
@@ -225,6 +227,8 @@ def _emit(rb, keep, keep_types, results, mode, out_col):
         vals = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values, mask=mask)
         shp = pa.array(shapes, type=pa.list_(pa.int32()))
         struct = pa.StructArray.from_arrays([shp, vals], names=["shape", "values"], mask=mask)
+    elif mode == "png":
+        struct = pa.array([r[2] if r else None for r in results], type=pa.binary())
     else:
         hs = pa.array([r[1][0] if r else None for r in results], type=pa.int32())
         ws = pa.array([r[1][1] if r else None for r in results], type=pa.int32())
@@ -242,8 +246,9 @@ def render(df: DataFrame, image_col: str = "image", target: Column | None = None
            mean: Sequence[float] = (0.5, 0.5, 0.5), std: Sequence[float] = (0.5, 0.5, 0.5),
            kernel: str = "lanczos", keep: Sequence[str] | None = None) -> DataFrame:
     """One fused pixel pass: decode, optionally resize to the target's short side, crop the
-    target window at ``crop`` (zero-padded), flip, and emit either a CHW float tensor
-    normalised as ``(p/255 - mean)/std`` (``output="tensor"``) or HWC uint8 pixels.
+    target window at ``crop`` (zero-padded), flip, and emit a CHW float tensor normalised as
+    ``(p/255 - mean)/std`` (``output="tensor"``), HWC uint8 pixels (``"pixels"``) or PNG bytes
+    (``"png"``).
 
     ``keep`` lists the columns passed through (default: every column but the image). Columns are
     selected before the Python stage, so the scan reads only what is needed.
@@ -264,7 +269,7 @@ def render(df: DataFrame, image_col: str = "image", target: Column | None = None
         "crop": do_crop, "mean": [float(x) for x in (mean if len(mean) == 3 else list(mean) * 3)],
         "std": [float(x) for x in (std if len(std) == 3 else list(std) * 3)], "out": out,
     }
-    out_type = TENSOR_TYPE if output == "tensor" else PIXELS_TYPE
+    out_type = {"tensor": TENSOR_TYPE, "pixels": PIXELS_TYPE, "png": BinaryType()}[output]
     schema = StructType([f for f in staged.schema.fields if f.name in keep] + [StructField(out, out_type)])
 
     def fn(batches):

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelmill.functions.checks import require
 from pixelmill.functions.rng import randint
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -54,7 +53,10 @@ def attach_schedule(df: DataFrame, schedule: DataFrame, t_col: str = "t", prefix
     )
     joined = df.join(checked_broadcast(coef), F.col(t_col) == F.col("_pm_t"), "left")
     msg = F.concat(F.lit("timestep not in schedule: "), F.coalesce(F.col(t_col).cast("string"), F.lit("null")))
-    return require(joined, F.col("_pm_t").isNotNull(), msg).drop("_pm_t")
+    # the check wraps the output scales: a filter would let the optimiser turn the outer join inner
+    for c in (f"{prefix}a", f"{prefix}s"):
+        joined = joined.withColumn(c, F.when(F.col("_pm_t").isNull(), F.raise_error(msg)).otherwise(F.col(c)))
+    return joined.drop("_pm_t")
 
 
 def min_snr_weights(schedule: DataFrame, gamma: float | None = 5.0, force: bool = False) -> DataFrame:

@@ -106,3 +106,16 @@ def test_distillation_with_true_velocity_teacher(spark):
         e = np.asarray(src[2][1], dtype=np.float32).astype(np.float64)
         a, s = math.sqrt(ab[600]), math.sqrt(1 - ab[600])
         assert np.allclose(np.asarray(r.target.values), a * e - s * x, atol=1e-4)
+
+
+def test_missing_timestep_fails(spark):
+    import pytest
+
+    from pixelmill.operators.examples import noise_latents
+
+    sched = spark.createDataFrame([(0, 0.9)], "t int, alpha_bar double")
+    df = spark.createDataFrame([(1, 5, ([1], [1.0]), ([1], [0.0]))],
+                               "sample_id long, t int, latent struct<shape:array<int>,values:array<float>>, "
+                               "noise struct<shape:array<int>,values:array<float>>")
+    with pytest.raises(Exception, match="timestep not in schedule"):
+        noise_latents(df, sched, "epsilon").collect()
