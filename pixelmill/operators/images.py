@@ -53,7 +53,9 @@ _UDFS: dict = {}
 
 def _probe_udf():
     if "probe" not in _UDFS:
-        _UDFS["probe"] = F.pandas_udf(_probe, "ok boolean, height int, width int")
+        # marked non-deterministic so the optimiser evaluates it once and never copies it into
+        # both a filter and a projection
+        _UDFS["probe"] = F.pandas_udf(_probe, "ok boolean, height int, width int").asNondeterministic()
     return _UDFS["probe"]
 
 
