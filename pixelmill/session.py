@@ -80,3 +80,15 @@ def bounded_arrow_batches(spark: SparkSession, rows: int = 256) -> None:
         spark.conf.set(key, str(rows))
     if int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0")) < 32:
         spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "32")
+
+
+def spread_rows(df, key: str):
+    """Spread rows over every core before a Python-heavy stage (pixel or model work) when the
+    scan gives fewer partitions than the session has cores, as when one large file holds a
+    single row group. Rows are placed by a hash of ``key``, so a retried task sees the same rows.
+    A large input already has more partitions than cores and is returned as it is, with no
+    shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
