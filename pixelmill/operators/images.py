@@ -30,7 +30,8 @@ PIXELS_TYPE = StructType([
 ])
 TENSOR_TYPE = StructType([StructField("shape", ArrayType(IntegerType())), StructField("values", ArrayType(FloatType()))])
 
-OUTPUT_BATCH_BYTES = 64 * 1024 * 1024
+# output batches are cut once they pass this many bytes: one full-size tensor, or hundreds of small ones
+OUTPUT_BATCH_BYTES = 8 * 1024 * 1024
 
 CLIP_MEAN = (0.48145466, 0.4578275, 0.40821073)
 CLIP_STD = (0.26862954, 0.26130258, 0.27577711)
