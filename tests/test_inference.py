@@ -43,3 +43,33 @@ def test_generated_files_match_requests(spark, sf_small):
     n_prompts = spark.read.parquet(f"{sf_small}/prompt_sheet.parquet").count()
     assert len(rows) == 13 * n_prompts
     assert all(r.path.endswith(".png") and r.seed == 42 + r.prompt_idx % 64 for r in rows)
+
+
+def test_tensor_columns_read_as_numpy_views():
+    """Sliced Arrow batches and null rows come back as the right shaped arrays."""
+    import pyarrow as pa
+
+    from pixelmill.operators.inference import _list_rows, _tensor_array, _tensors
+
+    arrays = [np.arange(6, dtype=np.float32).reshape(2, 3), None, np.ones((1, 2), np.float32),
+              np.zeros((2, 2), np.float32)]
+    col = _tensor_array(arrays)
+    for start in range(3):
+        got = _tensors(col.slice(start))
+        for g, want in zip(got, arrays[start:]):
+            assert (g is None and want is None) or np.array_equal(g, want)
+    ids = pa.array([[1, 2], None, [3], []], pa.list_(pa.int64()))
+    got = _list_rows(ids.slice(1), np.int64)
+    assert got[0] is None and got[1].tolist() == [3] and got[2].tolist() == []
+
+
+def test_spread_rows_only_when_partitions_are_few(spark):
+    from pixelmill.session import spread_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "sample_id")
+    spread = spread_rows(one, "sample_id")
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.sample_id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=cores * 2).withColumnRenamed("id", "sample_id")
+    assert spread_rows(many, "sample_id") is many
