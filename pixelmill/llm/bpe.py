@@ -17,14 +17,16 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import regex
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRS_KEPT = 1 << 20
-PIECES_KEPT = 600_000
+PIECES_KEPT = 450_000
 #: A blank before a character that no split pattern takes for white space: a safe place to cut.
 CUT = re.compile(r" (?=[^\s\x1c-\x1f\x85])")
 NO_CUT = re.compile(r" (?:[\s\x1c-\x1f\x85]|$)")
@@ -65,9 +67,12 @@ class ByteBpe:
         lines = (line.split() for line in read_file(path).splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.by_id = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
+            if len(token) > 1:
+                self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
+        self.letters = [(1, self.ranks[bytes([b])]) for b in range(256)]
         self.automaton.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
 
@@ -89,8 +94,8 @@ class ByteBpe:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        n = len(piece)
-        starts: list[list[tuple[int, int]]] = [[] for _ in range(n + 1)]
+        n, letters = len(piece), self.letters
+        starts = [[letters[b]] for b in piece]
         for end, match in self.automaton.iter(piece.decode("latin-1")):
             starts[end + 1 - match[0]].append(match)  # shorter ones first
         out: list[int] = []
@@ -105,8 +110,6 @@ class ByteBpe:
                     last = token
                     break
             else:
-                if not out:
-                    raise ValueError("the vocabulary lacks single bytes of the text")
                 at -= len(self.tokens[out.pop()])
                 last = out[-1] if out else -1
         return out
@@ -123,6 +126,9 @@ class ChunkEncoder:
     def _encoded(self, chunk: str, whole: bool) -> bytes:
         """Packed ids of what lies between two cuts or, if ``whole``, of one match of the pattern."""
         if not whole and not (chunk[:1] == " " and chunk[1:].isalpha()):
+            if chunk[-1:] in (",", ".") and chunk[0] == " " and chunk[1:-1].isalpha():
+                word, sign = chunk[:-1], chunk[-1]
+                return (self.seen.get(word) or self._encoded(word, True)) + (self.seen.get(sign) or self._encoded(sign, True))
             return b"".join([self.seen.get(x) or self._encoded(x, True) for x in self.pieces(chunk)])
         ids = array("i", self.encode_piece(chunk)).tobytes()
         if len(chunk) <= 64:  # long ones hardly come again
@@ -184,7 +190,10 @@ def decode(ids_column, path: str | None = None):
 
     @F.arrow_udf("binary")
     def run(ids: pa.Array) -> pa.Array:
-        token = _bpe(path).tokens.__getitem__
-        return pa.array([None if x is None else b"".join(map(token, x)) for x in (y.as_py() for y in ids)], pa.binary())
+        tokens = ids.flatten()
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, _bpe(path).by_id.take(tokens)), b"")
+        return pc.if_else(ids.is_valid(), joined, None)
 
     return run.asNondeterministic()(ids_column)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelmill.session import ship_package, spread_rows, table
 
-from . import bpe, decontaminate, language, quality, secret_scan, simhash, token_counts
+from . import bpe, decontaminate, html_text, language, quality, secret_scan, simhash, token_counts, training_order, vector_join
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,24 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item_id").alias("item_id"), F.col("leak.shared").alias("n_shared"),
         F.col("leak.size").alias("n_shingles"), (F.col("leak.shared") / F.col("leak.size")).alias("containment"))
+
+
+def order_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of the shards that hold every document's tokens in training order."""
+    ship_package(spark)
+    return training_order.write_training_order(table(spark, data_dir, "documents"))
+
+
+def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.95 or more."""
+    ship_package(spark)
+    found = vector_join.similar_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    ship_package(spark)
+    pages = spread_rows(table(spark, data_dir, "pages"), "page_id")
+    found = pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -64,15 +64,15 @@ def battery(text: str) -> tuple[float, float]:
     centred = at - (size - 1) / 2
     serial = float((centred[1:] * centred[:-1]).sum()) / ((size * size - 1) / 12 * math.sqrt(n - 1))
     p_serial = 2 * normal_tail(abs(serial))
-    kinds = [c.isdigit() + 2 * c.isupper() for c in text]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    share = changes / (n - 1)
+    kinds = [c.isdigit() + 2 * c.isupper() for c in text if c.isalnum()]  # signs may join ordinary words
+    steps = max(1, len(kinds) - 1)
+    share = sum(a != b for a, b in zip(kinds, kinds[1:])) / steps
     if share <= CLASS_CHANGE:
         return min(1.0, 3 * min(p_uniform, p_runs, p_serial)), 1.0
     distance = share * math.log(share / CLASS_CHANGE)
     if share < 1:
         distance += (1 - share) * math.log((1 - share) / (1 - CLASS_CHANGE))
-    return min(1.0, 3 * min(p_uniform, p_runs, p_serial)), math.exp(-(n - 1) * distance)
+    return min(1.0, 3 * min(p_uniform, p_runs, p_serial)), math.exp(-steps * distance)
 
 
 def random_strings(text: str, false_share: float = 0.001) -> list[tuple[int, int]]:

@@ -127,6 +127,8 @@ class PrefixCounter:
         if chunk.isalpha():
             return self.word(chunk)
         counts = self.counts.get
+        if chunk[-1] in ",." and chunk[:-1].isalpha():
+            return (counts(chunk[:-1]) or self.word(chunk[:-1])) + self.word(chunk[-1])
         return sum([counts(x) or self.word(x) for x in WORDS.findall(chunk)])
 
     def prefixes(self, text: str) -> np.ndarray:
