@@ -106,5 +106,5 @@ def write_manifest_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "manifest-tsv")
     path = write_manifest(rows, out)
     back = read_tsv(spark, path, "id BIGINT, image_id BIGINT, caption STRING")
-    numbered = running_position(back, [], quantile_range(back, "id"), ["id"], out="line_no")
-    return numbered.select((F.col("line_no") + 1).alias("line_no"), "id", "image_id", "caption")
+    # one file with embedded line breaks is read by one task, so this counts records in file order
+    return back.select((F.monotonically_increasing_id() + 1).alias("line_no"), "id", "image_id", "caption")

@@ -247,14 +247,15 @@ def _emit(rb, keep, keep_types, results, mode, out_col):
 def render(df: DataFrame, image_col: str = "image", target: Column | None = None, crop: Column | None = None,
            flip: Column | None = None, output: str = "tensor", out: str = "image_out", resize_to_target: bool = True,
            mean: Sequence[float] = (0.5, 0.5, 0.5), std: Sequence[float] = (0.5, 0.5, 0.5),
-           kernel: str = "lanczos", keep: Sequence[str] | None = None) -> DataFrame:
+           kernel: str = "lanczos", keep: Sequence[str] | None = None, then=None) -> DataFrame:
     """One fused pixel pass: decode, optionally resize to the target's short side, crop the
     target window at ``crop`` (zero-padded), flip, and emit a CHW float tensor normalised as
     ``(p/255 - mean)/std`` (``output="tensor"``), HWC uint8 pixels (``"pixels"``) or PNG bytes
     (``"png"``).
 
     ``keep`` lists the columns passed through (default: every column but the image). Columns are
-    selected before the Python stage, so the scan reads only what is needed.
+    selected before the Python stage, so the scan reads only what is needed. ``then`` is a function over
+    the rendered Arrow batches and the schema it gives; it runs in the same task.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != image_col]
     sel = [F.col(c) for c in keep] + [F.col(image_col).alias("_pm_img")]
@@ -278,7 +279,10 @@ def render(df: DataFrame, image_col: str = "image", target: Column | None = None
     def fn(batches):
         return _render_partition(batches, spec, keep, keep_types)
 
-    return staged.mapInArrow(fn, schema)
+    if then is None:
+        return staged.mapInArrow(fn, schema)
+    further, schema = then
+    return staged.mapInArrow(lambda batches: further(fn(batches)), schema)
 
 
 __all__ = [

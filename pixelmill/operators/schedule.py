@@ -54,7 +54,7 @@ def attach_schedule(df: DataFrame, schedule: DataFrame, t_col: str = "t", prefix
     joined = df.join(checked_broadcast(coef), F.col(t_col) == F.col("_pm_t"), "left")
     msg = F.concat(F.lit("timestep not in schedule: "), F.coalesce(F.col(t_col).cast("string"), F.lit("null")))
     # the check wraps the output scales: a filter would let the optimiser turn the outer join inner
-    for c in (f"{prefix}a", f"{prefix}s"):
+    for c in (f"{prefix}a", f"{prefix}s", f"{prefix}snr"):
         joined = joined.withColumn(c, F.when(F.col("_pm_t").isNull(), F.raise_error(msg)).otherwise(F.col(c)))
     return joined.drop("_pm_t")
 

@@ -11,6 +11,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """Names of the plain files directly inside ``folder`` (not recursive)."""
     fs, p = _fs(spark, folder)

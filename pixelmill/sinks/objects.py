@@ -86,6 +86,12 @@ def file_digests(path: str) -> tuple[int, str, str]:
     return size, sha.hexdigest(), xx.hexdigest()
 
 
+def spread_paths(files, column: str = "path"):
+    """One partition for each file, up to 10,000: adaptive execution would put a short list of large
+    files into one task."""
+    return files.repartition(max(1, min(files.count(), 10_000)), column)
+
+
 def digests_of_paths(batches, path_col: str = "path"):
     """``mapInArrow`` body: size and digests for each path in the batches."""
     for rb in batches:

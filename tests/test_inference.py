@@ -73,3 +73,12 @@ def test_spread_rows_only_when_partitions_are_few(spark):
     assert sorted(r.sample_id for r in spread.collect()) == list(range(1000))
     many = spark.range(0, 1000, numPartitions=cores * 2).withColumnRenamed("id", "sample_id")
     assert spread_rows(many, "sample_id") is many
+
+
+def test_two_factories_in_one_worker_give_two_models():
+    from pixelmill.operators.inference import _model
+
+    def factory(k):
+        return lambda: lambda: k
+
+    assert all(_model(factory(k))() == k for k in [1, 2, 1, 3, 2] * 40)
