@@ -115,6 +115,11 @@ class ByteBpe:
         return out
 
 
+def cut_at_blanks(text: str) -> list[str]:
+    """``text`` without the blanks at which it can be cut; each part but the first begins with one."""
+    return CUT.split(text) if NO_CUT.search(text) else text.split(" ")
+
+
 class ChunkEncoder:
     """Encodes whole texts, remembering a bounded number of the words seen so far."""
 
@@ -139,7 +144,7 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids as packed 32-bit integers."""
-        first, *rest = CUT.split(text) if NO_CUT.search(text) else text.split(" ")
+        first, *rest = cut_at_blanks(text)
         seen, encoded = self.seen.get, self._encoded
         chunks = [" " + x for x in rest]
         return encoded(first, False) + b"".join([seen(x) or encoded(x, False) for x in chunks])

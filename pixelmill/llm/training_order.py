@@ -10,7 +10,7 @@ along their cycle until they are back in range. Slot ``s`` is record ``s mod rec
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pixelmill.session import scratch_path
 from pixelmill.sinks.objects import remove_staging, write_atomic
 
-from .bpe import SPLIT_PATTERN, ChunkEncoder, _bpe, default_ranks
+from .bpe import SPLIT_PATTERN, ChunkEncoder, _bpe, cut_at_blanks, default_ranks
 
 ROUNDS = 4
+CHUNKS_KEPT = 1_000_000
 
 
 def permuted(at: np.ndarray, n: int, key: str) -> np.ndarray:
@@ -48,32 +49,56 @@ def permuted(at: np.ndarray, n: int, key: str) -> np.ndarray:
     return out.astype(np.int64)
 
 
+@lru_cache(maxsize=2)
+def _encoding(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_bpe(path).ranks, special_tokens={})
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> ChunkEncoder:
-    ranks = _bpe(path).ranks
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return ChunkEncoder(encoding.encode_ordinary)
+    return ChunkEncoder(_encoding(path).encode_ordinary)
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each document's id and tokens, with an end token one above the vocabulary."""
-    encoder, end = _encoder(path), np.array([len(_bpe(path).by_id)], dtype=np.int32)
-    for batch in batches:
-        for doc, text in zip(batch.column(0), batch.column(1)):
-            yield doc.as_py(), np.concatenate([np.frombuffer(encoder.encode(text.as_py() or ""), np.int32), end])
+class ChunkSizes(dict):
+    """Token counts of what follows a blank; a bounded number of short chunks is remembered."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, chunk: str) -> int:
+        size = len(self.encode(" " + chunk))
+        if len(chunk) <= 64:  # long ones hardly come again
+            if len(self) >= CHUNKS_KEPT:
+                self.clear()
+            self[chunk] = size
+        return size
+
+    def total(self, text: str) -> int:
+        """Tokens of a whole text."""
+        first, *rest = cut_at_blanks(text)
+        return len(self.encode(first)) + sum(map(self.__getitem__, rest))
+
+
+@lru_cache(maxsize=2)
+def _sizes(path: str) -> ChunkSizes:
+    return ChunkSizes(_encoding(path).encode_ordinary)
 
 
 def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """``(partition, tokens)`` of this task."""
-    total = sum(len(tokens) for _, tokens in _tokens(batches, path))
+    """``(partition, tokens)`` of this task, with one end token for each document."""
+    sizes = _sizes(path)
+    total = sum(sizes.total(text.as_py() or "") + 1 for batch in batches for text in batch.column(1))
     yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([total])], names=["part", "n"])
 
 
 def _sequences(batches: Iterator[pa.RecordBatch], path: str, length: int, width: type, first: dict[int, int], wanted: dict[int, int],
                n: int, key: str) -> Iterator[pa.RecordBatch]:
     """``(slot, n_tokens, doc_ids, record)``: this task's documents packed into records."""
-    part = TaskContext.get().partitionId()
-    held, docs, size, done, rows = [], [], 0, 0, []
+    part, encoder, last = TaskContext.get().partitionId(), _encoder(path), len(_bpe(path).by_id)
+    end = np.array([last], dtype=np.int32)
+    rows, done, total = [], 0, 0
+    held, docs, size = [], [], 0  # tokens of the record that is being filled
 
     def batch() -> pa.RecordBatch:
         slots = permuted(np.arange(done - len(rows), done) + first[part], n, key)
@@ -81,26 +106,26 @@ def _sequences(batches: Iterator[pa.RecordBatch], path: str, length: int, width:
                                       enumerate((pa.int32(), pa.list_(pa.int64()), pa.binary())))]
         return pa.RecordBatch.from_arrays(columns, names=["slot", "n_tokens", "doc_ids", "record"])
 
-    def record() -> None:
-        nonlocal held, docs, size, done
-        tokens = np.concatenate(held)
-        end = np.full(max(0, length - len(tokens)), len(_bpe(path).by_id))
-        rows.append((min(size, length), docs, np.concatenate([tokens[:length], end]).astype(width).tobytes()))
-        rest = tokens[length:]
-        held, docs, size, done = [rest], docs[-1:] if len(rest) else [], len(rest), done + 1
-
-    total = 0
-    for doc, tokens in _tokens(batches, path):
-        held.append(tokens)
-        docs = [*docs, doc]
-        size, total = size + len(tokens), total + len(tokens)
-        while size >= length:
-            record()
-            if len(rows) == 512:
-                yield batch()
-                rows = []
+    for rows_in in batches:
+        for doc, text in zip(rows_in.column(0).to_pylist(), rows_in.column(1)):
+            tokens = np.frombuffer(encoder.encode(text.as_py() or ""), np.int32)
+            held += [tokens, end]
+            docs.append(doc)
+            size, total = size + len(tokens) + 1, total + len(tokens) + 1
+            if size < length:
+                continue
+            joined = np.concatenate(held).astype(width)
+            for at in range(0, size - length + 1, length):
+                rows.append((length, docs, joined[at:at + length].tobytes()))
+                docs, done = [doc], done + 1
+                if len(rows) == 512:
+                    yield batch()
+                    rows = []
+            size %= length
+            held, docs = [joined[len(joined) - size:]], docs if size else []
     if size:
-        record()
+        rows.append((size, docs, np.concatenate([*held, np.full(length - size, last)]).astype(width).tobytes()))
+        done += 1
     if total != wanted.get(part, 0):
         raise RuntimeError("the input gave other rows when it was read again; store it as a table first")
     if rows:
