@@ -1,18 +1,18 @@
 """Token ids in training order: binary shards of fixed-size records, read in sequence.
 
 Documents are tokenised and packed, each followed by an end token, into sequences of equal length. A
-keyed Feistel permutation gives every sequence a slot: four rounds of a keyed hash permute the numbers
-of the smallest even power of two that holds all sequences, and numbers beyond the last sequence walk
-along their cycle until they are back in range. Slot ``s`` is record ``s mod records_per_shard`` of shard
-``s div records_per_shard``, so a reader resumes anywhere with one seek.
+sequence is numbered by its input partition and its place in it, so that no count is needed first. A keyed
+Feistel permutation scatters these numbers: four rounds of a keyed hash permute the smallest even power of
+two that holds them all, and numbers out of range walk along their cycle until they are back. Range
+partitions of the permuted numbers are sorted and written as shards, and a sequence's slot is its rank in
+that order. Records have a fixed size, so a reader resumes anywhere with one seek.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,21 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pixelmill.session import scratch_path
 from pixelmill.sinks.objects import remove_staging, write_atomic
 
-from .bpe import SPLIT_PATTERN, ChunkEncoder, _bpe, cut_at_blanks, default_ranks
+from .bpe import SPLIT_PATTERN, ChunkEncoder, _bpe, default_ranks
+from .tables import stored
 
 ROUNDS = 4
-CHUNKS_KEPT = 1_000_000
+#: Bits for the number of a sequence within its input partition.
+PLACE_BITS = 32
 
 
 def permuted(at: np.ndarray, n: int, key: str) -> np.ndarray:
-    """Slots of the numbers ``at`` under the keyed permutation of ``0..n-1``."""
+    """Where the numbers ``at`` go under the keyed permutation of ``0..n-1``."""
     half = max(1, (max(1, n - 1).bit_length() + 1) // 2)
     mask, shift = np.uint64((1 << half) - 1), np.uint64(half)
     keys = np.frombuffer(hashlib.sha256(key.encode()).digest(), dtype="<u8")
@@ -43,75 +46,38 @@ def permuted(at: np.ndarray, n: int, key: str) -> np.ndarray:
         for k in keys[:ROUNDS]:
             mixed = (right ^ k) * np.uint64(0x9E3779B97F4A7C15)
             mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            left, right = right, left ^ (mixed >> np.uint64(40)) & mask
+            left, right = right, left ^ (mixed >> np.uint64(32)) & mask
         out[todo] = left << shift | right
         todo = todo[out[todo] >= n]
     return out.astype(np.int64)
 
 
-@lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_bpe(path).ranks, special_tokens={})
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(_encoding(path).encode_ordinary)
-
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_bpe(path).ranks, special_tokens={})
+    return ChunkEncoder(encoding.encode_ordinary)
 
-class ChunkSizes(dict):
-    """Token counts of what follows a blank; a bounded number of short chunks is remembered."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, chunk: str) -> int:
-        size = len(self.encode(" " + chunk))
-        if len(chunk) <= 64:  # long ones hardly come again
-            if len(self) >= CHUNKS_KEPT:
-                self.clear()
-            self[chunk] = size
-        return size
-
-    def total(self, text: str) -> int:
-        """Tokens of a whole text."""
-        first, *rest = cut_at_blanks(text)
-        return len(self.encode(first)) + sum(map(self.__getitem__, rest))
-
-
-@lru_cache(maxsize=2)
-def _sizes(path: str) -> ChunkSizes:
-    return ChunkSizes(_encoding(path).encode_ordinary)
-
-
-def _count(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """``(partition, tokens)`` of this task, with one end token for each document."""
-    sizes = _sizes(path)
-    total = sum(sizes.total(text.as_py() or "") + 1 for batch in batches for text in batch.column(1))
-    yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([total])], names=["part", "n"])
-
-
-def _sequences(batches: Iterator[pa.RecordBatch], path: str, length: int, width: type, first: dict[int, int], wanted: dict[int, int],
-               n: int, key: str) -> Iterator[pa.RecordBatch]:
-    """``(slot, n_tokens, doc_ids, record)``: this task's documents packed into records."""
-    part, encoder, last = TaskContext.get().partitionId(), _encoder(path), len(_bpe(path).by_id)
-    end = np.array([last], dtype=np.int32)
-    rows, done, total = [], 0, 0
-    held, docs, size = [], [], 0  # tokens of the record that is being filled
+def _sequences(batches: Iterator[pa.RecordBatch], path: str, length: int, width: type, parts: int, ranges: int,
+               key: str) -> Iterator[pa.RecordBatch]:
+    """``(range, place, sequence, n_tokens, doc_ids, record)``: this task's documents packed into records."""
+    encoder, last = _encoder(path), len(_bpe(path).by_id)
+    end, first, n = np.array([last], dtype=np.int32), TaskContext.get().partitionId() << PLACE_BITS, parts << PLACE_BITS
+    rows, done = [], 0
+    held, docs, size = [], [], 0  # the record that is being filled
 
     def batch() -> pa.RecordBatch:
-        slots = permuted(np.arange(done - len(rows), done) + first[part], n, key)
-        columns = [pa.array(slots), *(pa.array([r[i] for r in rows], t) for i, t in
-                                      enumerate((pa.int32(), pa.list_(pa.int64()), pa.binary())))]
-        return pa.RecordBatch.from_arrays(columns, names=["slot", "n_tokens", "doc_ids", "record"])
-
-    for rows_in in batches:
-        for doc, text in zip(rows_in.column(0).to_pylist(), rows_in.column(1)):
-            tokens = np.frombuffer(encoder.encode(text.as_py() or ""), np.int32)
-            held += [tokens, end]
+        numbers = np.arange(done - len(rows), done) + first
+        places = permuted(numbers, n, key)
+        columns = [pa.array(places // -(-n // ranges), pa.int32()), pa.array(places), pa.array(numbers)]
+        columns += [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.list_(pa.int64()), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, names=["range", "place", "sequence", "n_tokens", "doc_ids", "record"])
+
+    for given in batches:
+        for doc, text in zip(given.column(0).to_pylist(), given.column(1)):
+            held += [np.frombuffer(encoder.encode(text.as_py() or ""), np.int32), end]
             docs.append(doc)
-            size, total = size + len(tokens) + 1, total + len(tokens) + 1
+            size += len(held[-2]) + 1
             if size < length:
                 continue
             joined = np.concatenate(held).astype(width)
@@ -126,32 +92,29 @@ def _sequences(batches: Iterator[pa.RecordBatch], path: str, length: int, width:
     if size:
         rows.append((size, docs, np.concatenate([*held, np.full(length - size, last)]).astype(width).tobytes()))
         done += 1
-    if total != wanted.get(part, 0):
-        raise RuntimeError("the input gave other rows when it was read again; store it as a table first")
     if rows:
         yield batch()
 
 
 def _write(batches: Iterator[pa.RecordBatch], root: str, per_shard: int) -> Iterator[pa.RecordBatch]:
-    """Write records sorted by slot as shard files; gives their index."""
-    shard, records = None, []
-
-    def close() -> None:
-        if records:
-            write_atomic(root, f"shard-{shard:08d}.bin", b"".join(records))
-
+    """Write the sorted records of one range as shard files; gives their index."""
+    name, done, records = "", 0, []
     for batch in batches:
-        slots = batch.column(0).to_numpy()
-        for slot, row in zip(slots, batch.column(3)):
-            if slot // per_shard != shard:
-                close()
-                shard, records = int(slot // per_shard), []
+        shards, offsets = [], []
+        for part, row in zip(batch.column(0), batch.column(5)):
+            name = f"shard-{part.as_py():06d}-{done // per_shard:06d}.bin"
             records.append(row.as_py())
-        size = len(records[-1])
+            shards.append(name)
+            offsets.append(done % per_shard * len(records[-1]))
+            done += 1
+            if len(records) == per_shard:
+                write_atomic(root, name, b"".join(records))
+                records = []
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([f"shard-{s:08d}.bin" for s in slots // per_shard]), pa.array(slots % per_shard * size),
-             batch.column(1), batch.column(2)], names=["slot", "shard", "byte_offset", "n_tokens", "doc_ids"])
-    close()
+            [batch.column(0), pa.array(np.arange(done - len(shards), done)), pa.array(shards, pa.string()), pa.array(offsets, pa.int64()),
+             *batch.columns[2:5]], names=["range", "rank", "shard", "byte_offset", "sequence", "n_tokens", "doc_ids"])
+    if records:
+        write_atomic(root, name, b"".join(records))
 
 
 def write_training_order(docs: DataFrame, root: str | None = None, key: str = "epoch-0", length: int = 2048,
@@ -159,26 +122,29 @@ def write_training_order(docs: DataFrame, root: str | None = None, key: str = "e
                          path: str | None = None) -> DataFrame:
     """Write all documents as shards under ``root`` and return the index of their sequences.
 
-    The index has one row per sequence: ``slot, shard, byte_offset, n_tokens, doc_ids`` (in order). Records
-    hold ``length`` little-endian unsigned ids of two bytes, or four for vocabularies that need them; the
-    last record of an input partition is filled up with end tokens. A null text is empty. The documents
-    are read twice, first to count; ``docs`` must give the same rows both times, as a stored table does, and
-    the job fails if it does not. An empty table gives no shards.
+    The index has one row per sequence: ``slot`` (from 0 without gaps), ``shard, byte_offset, n_tokens,
+    doc_ids`` (in order) and ``sequence``, whose order is that of the input. Shards sorted by name hold the
+    slots in sequence. Records hold ``length`` little-endian unsigned ids of two bytes, or four for
+    vocabularies that need them; the last record of an input partition is filled up with end tokens. A null
+    text is empty. ``docs`` must give the same rows whenever a lost task reads them again, as a stored table
+    does. An empty table gives no shards.
     """
     spark, path = docs.sparkSession, path or default_ranks()
     root = root or scratch_path(spark, "training-order")
     width = np.uint16 if len(_bpe(path).by_id) < 1 << 16 else np.uint32
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    wanted = {r.part: r.n for r in rows.mapInArrow(lambda b: _count(b, path), "part int, n long").collect()}
-    parts = sorted(wanted)
-    ends = list(accumulate(-(-wanted[p] // length) for p in parts))
-    first, n = dict(zip(parts, [0, *ends])), ends[-1] if ends else 0
-    packed = rows.mapInArrow(lambda b: _sequences(b, path, length, width, first, wanted, n, key),
-                             "slot long, n_tokens int, doc_ids array<long>, record binary")
-    shards = max(1, -(-n // records_per_shard))
-    ranged = packed.repartitionById(shards, (F.col("slot") / records_per_shard).cast("int")).sortWithinPartitions("slot")
-    index = ranged.mapInArrow(lambda b: _write(b, root, records_per_shard),
-                              "slot long, shard string, byte_offset long, n_tokens int, doc_ids array<long>")
+    parts = max(1, rows.rdd.getNumPartitions())  # tokens take about the space of the stored texts: as many ranges
+    packed = rows.mapInArrow(lambda b: _sequences(b, path, length, width, parts, parts, key),
+                             "range int, place long, sequence long, n_tokens int, doc_ids array<long>, record binary")
+    ranged = packed.repartitionById(parts, F.col("range")).sortWithinPartitions("place")
+    written = stored(ranged.mapInArrow(
+        lambda b: _write(b, root, records_per_shard),
+        "range int, rank long, shard string, byte_offset long, sequence long, n_tokens int, doc_ids array<long>"), "shard-index")
+    sizes = written.groupBy("range").count()
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = sizes.select("range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    index = written.join(F.broadcast(starts), "range").select(
+        (F.col("start") + F.col("rank")).alias("slot"), "shard", "byte_offset", "n_tokens", "doc_ids", "sequence")
     index.write.parquet(f"{root}/index")
     remove_staging(root)
     return spark.read.schema(index.schema).parquet(f"{root}/index")

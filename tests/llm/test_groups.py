@@ -98,9 +98,12 @@ def test_shards_read_back_to_the_documents(spark, tmp_path):
     rows = index.orderBy("slot").collect()
     assert [r.slot for r in rows] == list(range(len(rows)))
     tokens = bpe._bpe(bpe.default_ranks()).tokens
-    number = {slot: i for i, slot in enumerate(training_order.permuted(np.arange(len(rows)), len(rows), "epoch-0").tolist())}
+    numbers = np.array([r.sequence for r in rows])
+    places = training_order.permuted(numbers, spark.read.parquet(path).rdd.getNumPartitions() << training_order.PLACE_BITS, "epoch-0")
+    assert (np.diff(places) > 0).all() and (np.diff(numbers) < 0).any()
+    assert sorted(rows, key=lambda r: (r.shard, r.byte_offset)) == rows
     stream, docs = [], []
-    for r in sorted(rows, key=lambda r: number[r.slot]):  # back to the order of the documents
+    for r in sorted(rows, key=lambda r: r.sequence):  # back to the order of the documents
         with open(tmp_path / "out" / r.shard, "rb") as f:
             f.seek(r.byte_offset)
             stream += np.frombuffer(f.read(128), "<u2")[:r.n_tokens].tolist()
