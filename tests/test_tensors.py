@@ -108,6 +108,43 @@ def test_distillation_with_true_velocity_teacher(spark):
         assert np.allclose(np.asarray(r.target.values), a * e - s * x, atol=1e-4)
 
 
+def test_guided_targets_equal_numpy(spark):
+    from pixelmill.operators.examples import distillation_targets, guided_distillation_targets, linear_teacher
+
+    bars = {t: 1.0 - (t + 1) / 1001.0 for t in range(1000)}
+    sched = spark.createDataFrame(list(bars.items()), "t int, alpha_bar double")
+    rng = np.random.default_rng(3)
+    draws = [[rng.standard_normal(n).astype(np.float32) for _ in range(3)] for n in (8, 8, 1)]
+    tensor = "struct<shape:array<int>,values:array<float>>"
+    rows = [(i, *(([len(v)], v.tolist()) for v in d), 600, 600, 550, 300, 300, 250, 2.0 + i) for i, d in enumerate(draws)]
+    df = spark.createDataFrame(rows, f"sample_id long, latent {tensor}, noise {tensor}, uncond_noise {tensor}, t_student int, t_teacher_1 int, "
+                                     "t_teacher_2 int, uncond_t_student int, uncond_t_teacher_1 int, uncond_t_teacher_2 int, scale double")
+
+    def guided(c, u, scale):
+        g = u + scale * (c - u)
+        return g if len(g) == 1 else 0.7 * g * c.std(ddof=1) / g.std(ddof=1) + 0.3 * g
+
+    def target(x, noises, scale):
+        a, s = (lambda t: math.sqrt(bars[t])), (lambda t: math.sqrt(1 - bars[t]))
+        times = [(600, 600, 550), (300, 300, 250)]
+        z = [a(t[0]) * x + s(t[0]) * e for t, e in zip(times, noises)]
+        v = guided(*(0.5 * q + t[1] / 1000 for q, t in zip(z, times)), scale)
+        z2 = [a(t[2]) * (a(t[1]) * q - s(t[1]) * v) + s(t[2]) * (a(t[1]) * v + s(t[1]) * q) for q, t in zip(z, times)]
+        v = guided(*(0.5 * q + t[2] / 1000 for q, t in zip(z2, times)), scale)
+        x2 = a(550) * z2[0] - s(550) * v
+        return a(600) * (z[0] - a(600) * x2) / s(600) - s(600) * x2
+
+    found = {r.sample_id: r.target.values for r in guided_distillation_targets(df, sched, linear_teacher()).collect()}
+    for i, (x, *noises) in enumerate(draws):
+        assert np.allclose(found[i], target(x.astype(float), noises, 2.0 + i), atol=1e-5)
+    # where both predictions are equal, guidance changes nothing
+    same = df.drop("uncond_noise", "uncond_t_student", "uncond_t_teacher_1", "uncond_t_teacher_2").selectExpr(
+        "*", "noise AS uncond_noise", "600 AS uncond_t_student", "600 AS uncond_t_teacher_1", "550 AS uncond_t_teacher_2")
+    plain = {r.sample_id: r.target.values for r in distillation_targets(df, sched, linear_teacher()).collect()}
+    for r in guided_distillation_targets(same, sched, linear_teacher()).collect():
+        assert np.allclose(r.target.values, plain[r.sample_id], atol=1e-5)
+
+
 def test_missing_timestep_fails(spark):
     import pytest
 
