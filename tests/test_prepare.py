@@ -112,3 +112,16 @@ def test_prompt_choice_covers_every_candidate_and_drop(spark):
         picked = prompts.drop_prompts(prompts.pick_prompt(merged, SEED, epoch), 0.1, SEED, epoch, flag=None)
         seen.add(picked.select(F.col("prompt")).first()[0])
     assert {"a kite in the sky", "a red kite"} <= seen
+
+
+def test_partitions_are_bounded_by_what_a_stage_makes_of_them(spark):
+    from pyspark.sql import functions as F
+
+    from pixelmill.session import bounded_partitions
+
+    df = spark.range(100).withColumn("bucket", F.col("id") % 2).coalesce(1)
+    many = bounded_partitions(df, F.lit(1 << 20), "bucket", "id", partition_bytes=10 << 20)
+    sizes = [len(p) for p in many.rdd.glom().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 20 and sum(sizes) == 100
+    assert bounded_partitions(df, F.lit(1), "bucket", "id").rdd.getNumPartitions() == 1
+    assert bounded_partitions(df.limit(0), F.lit(1), "bucket", "id").count() == 0
