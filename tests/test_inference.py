@@ -82,3 +82,33 @@ def test_two_factories_in_one_worker_give_two_models():
         return lambda: lambda: k
 
     assert all(_model(factory(k))() == k for k in [1, 2, 1, 3, 2] * 40)
+
+
+def test_checkpoints_rank_by_error_on_the_same_examples(spark, sf_small, tmp_path):
+    import json
+
+    import numpy as np
+
+    from pixelmill import standins
+    from pixelmill.jobs import inference as jobs
+    from pixelmill.jobs import tensors
+    from pixelmill.plans.checkpoints import compare_checkpoints
+
+    examples = tensors.fine_tune_examples(spark, sf_small)
+    rows = examples.collect()
+
+    def loss(scale, shift):
+        return np.mean([r.weight * np.mean((scale * np.array(r.noisy["values"]) + shift * r.t / 1000 - np.array(r.target["values"])) ** 2)
+                        for r in rows])
+
+    found = {r.step: r for r in jobs.compare_checkpoints(spark, sf_small).collect()}
+    expected = {500 * k: loss(0.5 - 0.06 * k, 1 - 0.1 * k) for k in range(1, 11)}
+    assert all(r.rows == len(rows) and abs(r.loss - expected[s]) < 1e-5 for s, r in found.items())
+    assert [found[s]["rank"] for s in sorted(expected, key=expected.get)] == list(range(1, 11))
+    for name in "ab":
+        (tmp_path / name).write_text(json.dumps({"scale": 0.2, "shift": 0.5}))
+    files = {2: str(tmp_path / "a"), 1: str(tmp_path / "b")}
+    twins = compare_checkpoints(examples, files, standins.saved_denoiser).orderBy("step").collect()
+    assert twins[0].loss == twins[1].loss and [r["rank"] for r in twins] == [1, 2]
+    none = compare_checkpoints(examples.limit(0), files, standins.saved_denoiser).collect()
+    assert [(r.rows, r.loss) for r in none] == [(0, None)] * 2
