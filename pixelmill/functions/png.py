@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import struct
 import zlib
+from dataclasses import dataclass
 
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}  # samples per pixel of each colour type
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 
 # Adam7 passes: (row start, column start, row step, column step)
 _ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
@@ -42,50 +44,66 @@ def _chunks(data: bytes):
         pos = end
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
+# rows of a band that is unfiltered together; bounds the memory of very tall images
+_BAND = 1024
+
+
+def _unfilter_band(deltas: np.ndarray, kinds: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Undo any mix of row filters for ``(rows, width, bytes per pixel)`` deltas below the row ``above``.
+
+    A pixel depends on its left, upper and upper left neighbours, so all pixels of one diagonal can be
+    computed at once. ``skewed[x + r + 1, r]`` holds pixel ``x`` of row ``r`` (row 0 is ``above``), which
+    makes a diagonal contiguous; pixels before the first column stay zero.
+    """
+    n, width, bpp = deltas.shape
+    skewed = np.zeros((width + n + 2, n + 1, bpp), dtype=np.int16)
+    step, row, byte = skewed.strides
+    pixels = np.lib.stride_tricks.as_strided(skewed[1:], (n + 1, width, bpp), (step + row, step, byte))
+    pixels[0], pixels[1:] = above, deltas
+    kinds = np.concatenate([[0], kinds])[:, None]
+    # with the neighbours that a filter ignores set to zero, the Paeth rule also gives filters 0 to 2
+    left, up, corner = (np.isin(kinds, used).astype(np.int16) for used in ((1, 3, 4), (2, 3, 4), (4,)))
+    average = kinds == 3
+    for t in range(2, width + n + 1):
+        lo, hi = max(1, t - width), min(n, t - 1) + 1
+        a = skewed[t - 1, lo:hi] * left[lo:hi]
+        b = skewed[t - 1, lo - 1:hi - 1] * up[lo:hi]
+        c = skewed[t - 2, lo - 1:hi - 1] * corner[lo:hi]
+        da, db = b - c, a - c
+        dc = np.abs(da + db)
+        da, db = np.abs(da), np.abs(db)
+        guess = np.where((da <= db) & (da <= dc), a, np.where(db <= dc, b, c))
+        guess = np.where(average[lo:hi], (a + b) >> 1, guess)
+        skewed[t, lo:hi] = (skewed[t, lo:hi] + guess) & 255
+    return pixels[1:].astype(np.uint8)
 
 
 def _unfilter(raw: memoryview, offset: int, rows: int, rowbytes: int, bpp: int) -> tuple[np.ndarray, int]:
     """Undo PNG row filters for ``rows`` scanlines starting at ``offset``."""
-    out = np.zeros((rows, rowbytes), dtype=np.uint8)
-    prev = np.zeros(rowbytes, dtype=np.uint8)
-    for y in range(rows):
-        ft = raw[offset]
-        line = np.frombuffer(raw, dtype=np.uint8, count=rowbytes, offset=offset + 1)
-        offset += rowbytes + 1
-        if ft == 0:
-            cur = line.copy()
-        elif ft == 2:
-            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
-        elif ft == 1:
-            if rowbytes % bpp == 0:
-                cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
-            else:
-                cur = line.copy()
-                for i in range(bpp, rowbytes):
-                    cur[i] = (int(cur[i]) + int(cur[i - bpp])) & 0xFF
-        elif ft == 3:
-            cur = line.copy()
-            for i in range(rowbytes):
-                left = int(cur[i - bpp]) if i >= bpp else 0
-                cur[i] = (int(line[i]) + ((left + int(prev[i])) >> 1)) & 0xFF
-        elif ft == 4:
-            cur = line.copy()
-            for i in range(rowbytes):
-                left = int(cur[i - bpp]) if i >= bpp else 0
-                up = int(prev[i])
-                ul = int(prev[i - bpp]) if i >= bpp else 0
-                cur[i] = (int(line[i]) + _paeth(left, up, ul)) & 0xFF
+    end = offset + rows * (rowbytes + 1)
+    lines = np.frombuffer(raw[offset:end], dtype=np.uint8).reshape(rows, rowbytes + 1)
+    kinds, lines = lines[:, 0], lines[:, 1:]
+    if kinds.max() > 4:
+        raise ValueError("bad filter type")
+    out = np.empty((rows, rowbytes), dtype=np.uint8)
+    above = np.zeros(rowbytes, dtype=np.uint8)
+    y = 0
+    while y < rows:
+        if kinds[y] > 2:
+            band = slice(y, min(rows, y + _BAND))
+            deltas = lines[band].reshape(-1, rowbytes // bpp, bpp)
+            out[band] = _unfilter_band(deltas, kinds[band], above.reshape(-1, bpp)).reshape(-1, rowbytes)
+            y = band.stop
         else:
-            raise ValueError("bad filter type")
-        out[y] = cur
-        prev = cur
-    return out, offset
+            if kinds[y] == 0:
+                out[y] = lines[y]
+            elif kinds[y] == 1:
+                out[y] = np.cumsum(lines[y].reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
+            else:
+                out[y] = lines[y] + above
+            y += 1
+        above = out[y - 1]
+    return out, end
 
 
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
@@ -102,84 +120,84 @@ def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndar
     return vals.reshape(h, width, channels)
 
 
-def decode_png(data) -> np.ndarray | None:
-    """Decode PNG bytes to ``uint8`` RGB ``(h, w, 3)``, or ``None`` if they do not decode."""
-    if data is None:
-        return None
-    data = bytes(data)
-    if len(data) < 8 or data[:8] != SIGNATURE:
-        return None
-    ihdr = None
-    palette = None
-    idat = []
-    ended = False
-    for ctype, body in _chunks(data):
-        if ctype == b"IHDR":
-            ihdr = body
-        elif ctype == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
-        elif ctype == b"IDAT":
-            idat.append(body)
-        elif ctype == b"IEND":
-            ended = True
-    if not ended or ihdr is None or len(ihdr) != 13 or not idat:
+@dataclass(frozen=True)
+class _Image:
+    """A checked PNG: its layout and inflated, still filtered scanlines."""
+
+    width: int
+    height: int
+    depth: int
+    color: int
+    passes: tuple  # (row start, column start, row step, column step, height, width) of each pass
+    palette: np.ndarray | None
+    raw: memoryview
+
+    def row_bytes(self, width: int) -> int:
+        return (width * _CHANNELS[self.color] * self.depth + 7) // 8
+
+
+def _open(data) -> _Image | None:
+    """Check everything that can make decoding fail, but for palette indices; ``None`` if it would."""
+    data = b"" if data is None else bytes(data)
+    if data[:8] != SIGNATURE:
         return None
-    width, height, depth, ctype, comp, filt, inter = struct.unpack(">IIBBBBB", ihdr)
-    if width == 0 or height == 0 or ctype not in _CHANNELS or comp != 0 or filt != 0 or inter not in (0, 1):
+    parts: dict[bytes, list[bytes]] = {}
+    for kind, body in _chunks(data):
+        parts.setdefault(kind, []).append(body)
+    header = parts.get(b"IHDR", [b""])[-1]
+    if b"IEND" not in parts or b"IDAT" not in parts or len(header) != 13:
         return None
-    if depth not in (1, 2, 4, 8, 16) or (ctype in (2, 4, 6) and depth < 8) or (ctype == 3 and depth > 8):
+    width, height, depth, color, packing, filters, interlaced = struct.unpack(">IIBBBBB", header)
+    if width == 0 or height == 0 or packing != 0 or filters != 0 or interlaced > 1 or depth not in _DEPTHS.get(color, ()):
         return None
-    if ctype == 3 and palette is None:
+    palette = parts.get(b"PLTE", [None])[-1]
+    if color == 3 and (palette is None or len(palette) % 3):
         return None
     try:
-        d = zlib.decompressobj()
-        raw = d.decompress(b"".join(idat))
-        if not d.eof:
-            return None
+        inflater = zlib.decompressobj()
+        raw = memoryview(inflater.decompress(b"".join(parts[b"IDAT"])))
     except zlib.error:
         return None
-    channels = _CHANNELS[ctype]
-    bits_pp = channels * depth
-    bpp = max(1, bits_pp // 8)
-    view = memoryview(raw)
-    try:
-        if inter == 0:
-            rowbytes = (width * bits_pp + 7) // 8
-            if len(raw) < height * (rowbytes + 1):
-                return None
-            rows, _ = _unfilter(view, 0, height, rowbytes, bpp)
-            samples = _samples(rows, width, channels, depth)
-        else:
-            samples = np.zeros((height, width, channels), dtype=np.uint8)
-            offset = 0
-            for y0, x0, dy, dx in _ADAM7:
-                pw = (width - x0 + dx - 1) // dx if width > x0 else 0
-                ph = (height - y0 + dy - 1) // dy if height > y0 else 0
-                if pw == 0 or ph == 0:
-                    continue
-                rowbytes = (pw * bits_pp + 7) // 8
-                if len(raw) < offset + ph * (rowbytes + 1):
-                    return None
-                rows, offset = _unfilter(view, offset, ph, rowbytes, bpp)
-                samples[y0::dy, x0::dx] = _samples(rows, pw, channels, depth)
-    except (ValueError, IndexError):
-        return None
-    if ctype == 3:
-        idx = samples[..., 0]
-        if int(idx.max()) >= palette.shape[0]:
+    passes = tuple((y, x, dy, dx, -(-(height - y) // dy), -(-(width - x) // dx))
+                   for y, x, dy, dx in (_ADAM7 if interlaced else ((0, 0, 1, 1),)) if height > y and width > x)
+    image = _Image(width, height, depth, color, passes,
+                   np.frombuffer(palette, dtype=np.uint8).reshape(-1, 3) if color == 3 else None, raw)
+    offset = 0
+    for *_, rows, columns in passes:
+        line = image.row_bytes(columns) + 1
+        if offset + rows * line > len(raw) or max(raw[offset:offset + rows * line:line]) > 4:
             return None
-        return palette[idx]
-    if depth < 8:
-        samples = (samples.astype(np.uint16) * 255 // ((1 << depth) - 1)).astype(np.uint8)
-    if ctype in (0, 4):
+        offset += rows * line
+    return image if inflater.eof else None
+
+
+def decode_png(data) -> np.ndarray | None:
+    """Decode PNG bytes to ``uint8`` RGB ``(h, w, 3)``, or ``None`` if they do not decode."""
+    image = _open(data)
+    if image is None:
+        return None
+    channels = _CHANNELS[image.color]
+    samples = np.empty((image.height, image.width, channels), dtype=np.uint8)
+    offset = 0
+    for y, x, dy, dx, rows, columns in image.passes:
+        lines, offset = _unfilter(image.raw, offset, rows, image.row_bytes(columns), max(1, channels * image.depth // 8))
+        samples[y::dy, x::dx] = _samples(lines, columns, channels, image.depth)
+    if image.color == 3:
+        return image.palette[samples[..., 0]] if int(samples.max()) < len(image.palette) else None
+    if image.depth < 8:
+        samples = (samples.astype(np.uint16) * 255 // ((1 << image.depth) - 1)).astype(np.uint8)
+    if image.color in (0, 4):
         return np.repeat(samples[..., :1], 3, axis=2)
     return np.ascontiguousarray(samples[..., :3])
 
 
 def png_size(data) -> tuple[int, int] | None:
-    """``(height, width)`` from the header of decodable PNG bytes, else ``None``."""
-    img = decode_png(data)
-    return None if img is None else (img.shape[0], img.shape[1])
+    """``(height, width)`` of PNG bytes that :func:`decode_png` decodes, else ``None``; pixels are computed
+    only where palette indices must be checked."""
+    image = _open(data)
+    if image is None or (image.color == 3 and decode_png(data) is None):
+        return None
+    return image.height, image.width
 
 
 def encode_png(rgb: np.ndarray, level: int = 6) -> bytes:

@@ -46,9 +46,9 @@ def keep_bucket(name: Column, min_samples: int = DEFAULT_MIN_SAMPLES) -> Column:
     return (~f["parsed"]) | (f["declared"] >= F.lit(int(min_samples)))
 
 
-def filter_buckets(df: DataFrame, min_samples: int = DEFAULT_MIN_SAMPLES, col: str = "bucket") -> DataFrame:
-    """Drop rows of parsed buckets that declare fewer than ``min_samples`` rows."""
-    return df.filter(keep_bucket(F.col(col), min_samples))
+def filter_buckets(df: DataFrame, min_samples: int | None = DEFAULT_MIN_SAMPLES, col: str = "bucket") -> DataFrame:
+    """Drop rows of parsed buckets that declare fewer than ``min_samples`` rows; none with ``None``."""
+    return df if min_samples is None else df.filter(keep_bucket(F.col(col), min_samples))
 
 
 def source_weights(df: DataFrame, min_samples: int = DEFAULT_MIN_SAMPLES, col: str = "bucket") -> DataFrame:

@@ -9,7 +9,7 @@ than a few full-size tensors at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,8 +20,8 @@ from pyspark.sql.types import (
     ArrayType, BinaryType, BooleanType, FloatType, IntegerType, StructField, StructType,
 )
 
-from pixelmill.functions.png import decode_png, encode_png
-from pixelmill.functions.resample import resize, resize_chw
+from pixelmill.functions.png import decode_png, encode_png, png_size
+from pixelmill.functions.resample import resize, resized_size as resized_pixels
 from pixelmill.functions.rng import hash48, uniform
 
 PIXELS_TYPE = StructType([
@@ -30,6 +30,9 @@ PIXELS_TYPE = StructType([
 ])
 TENSOR_TYPE = StructType([StructField("shape", ArrayType(IntegerType())), StructField("values", ArrayType(FloatType()))])
 
+# encoded bytes to ``uint8`` RGB ``(height, width, 3)``; None or an error when they do not decode
+Decoder = Callable[[bytes], "np.ndarray | None"]
+
 # output batches are cut once they pass this many bytes: one full-size tensor, or hundreds of small ones
 OUTPUT_BATCH_BYTES = 8 * 1024 * 1024
 
@@ -39,33 +42,37 @@ CLIP_STD = (0.26862954, 0.26130258, 0.27577711)
 
 # ---- probing ----------------------------------------------------------------------------
 
-def _probe(images: pd.Series) -> pd.DataFrame:
-    ok, hs, ws = [], [], []
-    for b in images:
-        img = decode_png(b) if b is not None else None
-        ok.append(img is not None)
-        hs.append(img.shape[0] if img is not None else None)
-        ws.append(img.shape[1] if img is not None else None)
-    return pd.DataFrame({"ok": ok, "height": pd.array(hs, dtype="Int32"), "width": pd.array(ws, dtype="Int32")})
-
+def decoded(decode: Decoder, data) -> np.ndarray | None:
+    """What ``decode`` makes of the bytes; ``None`` also when it raises what image libraries raise for bad bytes."""
+    try:
+        return None if data is None else decode(bytes(data))
+    except (ValueError, OSError, SyntaxError):
+        return None
 
-_UDFS: dict = {}
 
+def _probe_udf(decode: Decoder | None):
+    def probe(images: pd.Series) -> pd.DataFrame:
+        if decode is None:
+            sizes = [png_size(b) for b in images]
+        else:
+            sizes = [None if img is None else img.shape[:2] for img in (decoded(decode, b) for b in images)]
+        return pd.DataFrame({"ok": [s is not None for s in sizes],
+                             "height": pd.array([s and s[0] for s in sizes], dtype="Int32"),
+                             "width": pd.array([s and s[1] for s in sizes], dtype="Int32")})
 
-def _probe_udf():
-    if "probe" not in _UDFS:
-        # marked non-deterministic so the optimiser evaluates it once and never copies it into
-        # both a filter and a projection
-        _UDFS["probe"] = F.pandas_udf(_probe, "ok boolean, height int, width int").asNondeterministic()
-    return _UDFS["probe"]
+    # marked non-deterministic so the optimiser evaluates it once and never copies it into
+    # both a filter and a projection
+    return F.pandas_udf(probe, "ok boolean, height int, width int").asNondeterministic()
 
 
-def probe_images(df: DataFrame, col: str = "image", ok: str = "ok", size: str = "original_size") -> DataFrame:
+def probe_images(df: DataFrame, col: str = "image", ok: str = "ok", size: str = "original_size",
+                 decode: Decoder | None = None) -> DataFrame:
     """Add ``ok`` (the bytes decode) and ``original_size = [height, width]`` (null when not ok).
 
-    A null image gives ``ok = null``.
+    A null image gives ``ok = null``. Without ``decode`` the images are PNG, and are checked without computing
+    their pixels.
     """
-    staged = df.withColumn("_pm_probe", F.when(F.col(col).isNotNull(), _probe_udf()(F.col(col))))
+    staged = df.withColumn("_pm_probe", F.when(F.col(col).isNotNull(), _probe_udf(decode)(F.col(col))))
     p = F.col("_pm_probe")
     return staged.withColumn(ok, p["ok"]).withColumn(
         size, F.when(p["ok"], F.array(p["height"].cast("bigint"), p["width"].cast("bigint")))
@@ -144,47 +151,27 @@ def size_conditioning(orig: Column, crop: Column, target: Column) -> Column:
 
 # ---- pixel work (Python, fused) ---------------------------------------------------------
 
-def _crop(img: np.ndarray, y: int, x: int, th: int, tw: int) -> np.ndarray:
-    """The ``th x tw`` window at ``(y, x)``; missing bottom rows or right columns are zero."""
-    c = img.shape[2] if img.ndim == 3 else img.shape[0]
-    out = np.zeros((th, tw, c), dtype=img.dtype)
-    part = img[y:y + th, x:x + tw]
-    out[: part.shape[0], : part.shape[1]] = part
-    return out
-
-
 def _render_one(data, spec: dict, th, tw, cy, cx, flip) -> tuple:
-    img = decode_png(data)
+    img = decoded(spec["decode"], data)
     if img is None:
         return None
     h, w, _ = img.shape
-    kernel = spec["kernel"]
-    mode = spec["output"]
-    rh, rw = h, w
-    if spec["resize"]:
-        m = min(th, tw)
-        rh = m if h <= w else (m * h) // w
-        rw = m if h >= w else (m * w) // h
-    if mode == "tensor":
-        src = img.astype(np.float64).transpose(2, 0, 1)
-        if (rh, rw) != (h, w):
-            src = np.clip(np.rint(resize_chw(src, rh, rw, kernel)), 0, 255)
-        if spec["crop"]:
-            win = np.zeros((3, th, tw), dtype=np.float64)
-            part = src[:, cy:cy + th, cx:cx + tw]
-            win[:, : part.shape[1], : part.shape[2]] = part
-            src = win
-        if flip:
-            src = src[:, :, ::-1]
-        mean = np.asarray(spec["mean"], dtype=np.float64)[:, None, None]
-        std = np.asarray(spec["std"], dtype=np.float64)[:, None, None]
-        vals = ((src / 255.0 - mean) / std).astype(np.float32)
-        return ("tensor", list(vals.shape), vals.reshape(-1))
-    out = img if (rh, rw) == (h, w) else resize(img, rh, rw, kernel)
+    rh, rw = resized_pixels(h, w, th, tw) if spec["resize"] else (h, w)
     if spec["crop"]:
-        out = _crop(out, cy, cx, th, tw)
+        # only the window is computed; rows and columns that the image lacks are zero
+        part = resize(img, rh, rw, spec["kernel"], (cy, min(rh, cy + th), cx, min(rw, cx + tw)))
+        out = np.zeros((th, tw, 3), dtype=np.uint8)
+        out[: part.shape[0], : part.shape[1]] = part
+    else:
+        out = resize(img, rh, rw, spec["kernel"])
     if flip:
         out = out[:, ::-1]
+    mode = spec["output"]
+    if mode == "tensor":
+        levels = np.arange(256) / 255.0
+        vals = np.stack([((levels - mean) / std).astype(np.float32)[out[..., c]]
+                         for c, (mean, std) in enumerate(zip(spec["mean"], spec["std"]))])
+        return ("tensor", list(vals.shape), vals.reshape(-1))
     out = np.ascontiguousarray(out)
     if mode == "png":
         return ("png", out.shape, encode_png(out))
@@ -247,7 +234,8 @@ def _emit(rb, keep, keep_types, results, mode, out_col):
 def render(df: DataFrame, image_col: str = "image", target: Column | None = None, crop: Column | None = None,
            flip: Column | None = None, output: str = "tensor", out: str = "image_out", resize_to_target: bool = True,
            mean: Sequence[float] = (0.5, 0.5, 0.5), std: Sequence[float] = (0.5, 0.5, 0.5),
-           kernel: str = "lanczos", keep: Sequence[str] | None = None, then=None) -> DataFrame:
+           kernel: str = "lanczos", keep: Sequence[str] | None = None, then=None,
+           decode: Decoder | None = None) -> DataFrame:
     """One fused pixel pass: decode, optionally resize to the target's short side, crop the
     target window at ``crop`` (zero-padded), flip, and emit a CHW float tensor normalised as
     ``(p/255 - mean)/std`` (``output="tensor"``), HWC uint8 pixels (``"pixels"``) or PNG bytes
@@ -255,7 +243,7 @@ def render(df: DataFrame, image_col: str = "image", target: Column | None = None
 
     ``keep`` lists the columns passed through (default: every column but the image). Columns are
     selected before the Python stage, so the scan reads only what is needed. ``then`` is a function over
-    the rendered Arrow batches and the schema it gives; it runs in the same task.
+    the rendered Arrow batches and the schema it gives; it runs in the same task. ``decode`` reads the stored image format; PNG without it.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != image_col]
     sel = [F.col(c) for c in keep] + [F.col(image_col).alias("_pm_img")]
@@ -269,7 +257,7 @@ def render(df: DataFrame, image_col: str = "image", target: Column | None = None
     staged = df.select(*sel)
     keep_types = {f.name: f.dataType for f in staged.schema.fields}
     spec = {
-        "kernel": kernel, "output": output, "resize": bool(resize_to_target and target is not None),
+        "decode": decode or decode_png, "kernel": kernel, "output": output, "resize": bool(resize_to_target and target is not None),
         "crop": do_crop, "mean": [float(x) for x in (mean if len(mean) == 3 else list(mean) * 3)],
         "std": [float(x) for x in (std if len(std) == 3 else list(std) * 3)], "out": out,
     }

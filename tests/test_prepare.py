@@ -125,3 +125,38 @@ def test_partitions_are_bounded_by_what_a_stage_makes_of_them(spark):
     assert len(sizes) == 10 and max(sizes) <= 20 and sum(sizes) == 100
     assert bounded_partitions(df, F.lit(1), "bucket", "id").rdd.getNumPartitions() == 1
     assert bounded_partitions(df.limit(0), F.lit(1), "bucket", "id").count() == 0
+
+
+def test_written_preparation_equals_the_computed_rows(spark, tmp_path):
+    raw = spark.createDataFrame(_rows()[0], SCHEMA)
+    config = prep.PrepareConfig()
+    want = {r.sample_id: r for r in prep.prepare_samples(raw, config, SEED, 0).collect()}
+    got = prep.write_prepared(raw, config, SEED, str(tmp_path))
+    assert got.columns == prep.PREPARED_COLUMNS and {r.sample_id: r for r in got.collect()} == want
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 4
+    assert prep.write_prepared(raw.limit(0), config, SEED, f"{tmp_path}/none").count() == 0
+
+
+def test_packed_samples_are_prepared_with_a_callers_decoder(spark, tmp_path):
+    from pixelmill.plans.shards import convert_to_shards
+
+    img = _gradient(6, 10, 1)
+
+    def decode(data):  # a made-up format: height, width, then RGB bytes
+        return np.frombuffer(data, dtype=np.uint8, offset=2).reshape(data[0], data[1], 3)
+
+    packed = bytearray([6, 10]) + bytearray(img.tobytes())
+    rows = [(1, "misc", "f", 0, packed, "a kite", ["a", "b"]), (2, "8_8_000000001", "f", 0, packed, "a kite", []),
+            (3, "misc", "f", 1, packed[:9], "cut short", []), (4, "misc", "f", 2, None, "no image", [])]
+    raw = spark.createDataFrame(rows, "sample_id long, bucket string, file_name string, row_index int, image binary, "
+                                      "prompt string, improved_prompt array<string>")
+    convert_to_shards(raw, f"{tmp_path}/packed")
+    config = prep.PrepareConfig(resolution=16, decode=decode)
+    out = prep.prepare_packed_samples(spark, f"{tmp_path}/packed", config, SEED, str(tmp_path)).collect()
+    flips = {r.sample_id: r.f for r in raw.select("sample_id", ops.flip_flag(SEED, 0).alias("f")).collect()}
+    assert sorted(r.sample_id for r in out) == [1, 2]
+    for r in out:
+        want, _, _ = _expected_tensor(img, (16, 16), flips[r.sample_id])
+        assert r.image.shape == [3, 16, 16] and np.abs(np.asarray(r.image.values).reshape(3, 16, 16) - want).max() <= 0.02
+    bad = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert {r.sample_id: r.reason for r in bad} == {3: "bad_image", 4: "null_image"}
