@@ -34,19 +34,30 @@ def fine_tune_examples(latents: DataFrame, schedule: DataFrame, seed, prediction
 
 
 def distillation_examples(latents: DataFrame, schedule: DataFrame, grid: DataFrame, teacher, seed,
-                          batch_size: int = 32, guide_prob: float = 0.2, clip=None, epoch: int = 0,
-                          bos: int = 49406, eos: int = 49407, length: int = 77) -> DataFrame:
-    """Step-distillation examples: batches of latents by id order, unconditional twins of guided
-    batches, a student/teacher timestep pair and noise per row, and the two-step teacher target.
+                          batch_size: int = 32, guide_prob: float = 0.2, rescale: float = 0.7, epoch: int = 0) -> DataFrame:
+    """Step-distillation examples: batches of latents by id order, a student/teacher timestep pair and noise
+    per row, and the two-step teacher target.
 
-    Twins draw their own noise and timesteps, because the role is part of the draw key.
+    Rows of guided batches have a ``scale`` and an unconditional twin, whose own timesteps and noise are in the
+    ``uncond_`` columns. Their target comes from both teacher predictions, combined with the scale; the twin
+    has no target of its own.
     """
     good, _ = split_finite(latents)
     pos = batching.number_within(good, [], "sample_id", out="_pm_pos")
-    batched = pos.withColumn("batch", F.floor(F.col("_pm_pos") / F.lit(int(batch_size))).cast("bigint"))
-    twins = batching.add_unconditional(batched.drop("_pm_pos"), seed, guide_prob, bos, eos, length, epoch=epoch)
-    keyed = twins.withColumn("_pm_key", F.concat_ws("|", F.col("sample_id").cast("string"), F.col("role")))
+    batched = pos.withColumn("batch", F.floor(F.col("_pm_pos") / F.lit(int(batch_size))).cast("bigint")).drop("_pm_pos")
+    rows = batched.withColumn("scale", batching.draw_guidance(seed, guide_prob, "batch", epoch))
+    plain = examples.distillation_targets(_drawn(rows.filter("scale is null"), "cond", grid, seed, epoch), schedule, teacher)
+    twins = _drawn(rows.filter("scale is not null"), "uncond", grid, seed, epoch)
+    twins = twins.withColumnsRenamed({c: f"uncond_{c}" for c in DRAWN})
+    guided = examples.guided_distillation_targets(_drawn(twins, "cond", grid, seed, epoch), schedule, teacher, rescale=rescale)
+    return plain.unionByName(guided, allowMissingColumns=True)
+
+
+DRAWN = ("i", "t_student", "t_teacher_1", "t_teacher_2", "noise")
+
+
+def _drawn(df: DataFrame, role: str, grid: DataFrame, seed, epoch: int) -> DataFrame:
+    """Add the columns ``DRAWN``, which depend on the row and its role."""
+    keyed = df.withColumn("_pm_key", F.concat_ws("|", F.col("sample_id").cast("string"), F.lit(role)))
     paired = sched.pair_timesteps(keyed, grid, seed, epoch, id_col="_pm_key")
-    noised = examples.draw_noise(paired, seed, epoch=epoch, id_col="_pm_key", t_col="_pm_unused_t")
-    made = examples.distillation_targets(noised, schedule, teacher, clip=clip)
-    return made.drop("_pm_key", "_pm_unused_t")
+    return examples.draw_noise(paired, seed, epoch=epoch, id_col="_pm_key", t_col="_pm_t").drop("_pm_key", "_pm_t")
