@@ -46,14 +46,6 @@ def test_interleave_probabilities(spark):
 
     from pixelmill.operators import batching
 
-    trials = 20000
-    b = spark.range(trials).select(F.col("id").cast("int").alias("rank"))
-    b = b.crossJoin(spark.createDataFrame([("A", 0), ("A", 1), ("B", 0), ("B", 1)], "bucket string, batch_id long"))
-    # each trial is its own "rank" but ranks share gaps, so vary the seed with the trial via epoch
-    w = spark.createDataFrame([("A", 3.0), ("B", 1.0)], "bucket string, weight double")
-    counts = {}
-    for seed in range(0, 4000):
-        pass
     # Draw many independent orders by using one bucket pair per seed in a single job.
     pairs = spark.range(4000).select(F.col("id").alias("trial"))
     ab = pairs.crossJoin(spark.createDataFrame([("A", 0), ("A", 1), ("B", 0), ("B", 1)], "b string, k long"))
@@ -69,3 +61,28 @@ def test_interleave_probabilities(spark):
     expect = {"AABB": 36 / 64, "ABAB": 9 / 64, "BAAB": 9 / 64, "BBAA": 4 / 64, "ABBA": 3 / 64, "BABA": 3 / 64}
     for k, v in expect.items():
         assert abs(freq.get(k, 0) - v) < 0.03, (k, freq)
+
+
+def test_delivered_batches_hold_each_usable_sample_once_in_reading_order(spark, tmp_path):
+    from pixelmill.functions.png import encode_png
+    from pixelmill.plans.batch_plan import deliver_batches
+    from pixelmill.plans.samples import PrepareConfig
+
+    import numpy as np
+
+    png = encode_png(np.zeros((2, 3, 3), dtype=np.uint8))
+    # made-up rows: every tenth cannot be prepared, and one bucket declares too few samples
+    rows = [(i, "8_8_003000000" if i % 3 else "misc", png[:20] if i % 10 == 0 else png, f"p{i}", ["", "a"]) for i in range(300)]
+    rows += [(1000 + i, "8_8_000000001", png, "p", []) for i in range(40)]
+    df = spark.createDataFrame(rows, "sample_id long, bucket string, image binary, prompt string, improved_prompt array<string>")
+    out = deliver_batches(df, PrepareConfig(), 5, str(tmp_path / "epoch"), world_size=2, batch_size=4).collect()
+    usable = {b: sum(r[1] == b and r[0] % 10 != 0 for r in rows) for b in ("8_8_003000000", "misc")}
+    assert len({r.sample_id for r in out}) == len(out) == sum(n // 2 // 4 * 8 for n in usable.values())
+    for rank in (0, 1):
+        mine = [r for r in out if r["rank"] == rank]
+        assert sorted((r.mix_pos, r.slot) for r in mine) == [(p, s) for p in range(len(mine) // 4) for s in range(4)]
+        assert len({(r.mix_pos, r.bucket) for r in mine}) == len(mine) // 4
+    assert all(r.prompts == ["", "a", f"p{r.sample_id}"] and bytes(r.image) == png for r in out)
+    for file in (tmp_path / "epoch").glob("rank=*/part=*/*.parquet"):
+        order = [(r.mix_pos, r.slot) for r in spark.read.parquet(str(file)).collect()]
+        assert order == sorted(order)

@@ -65,7 +65,9 @@ def test_pick_is_uniform_over_positions(spark):
     assert abs(counts["a"] / 20000 - 2 / 3) < 0.02
 
 
-def test_request_grid_worked_case(spark, sf_mid):
-    rows = generation.generation_request_grid(spark, sf_mid).filter("prompt_idx = 65 AND scale = 7").collect()
-    if rows:
-        assert rows[0].seed == 43 and rows[0].path == "007/000065.jpg"
+def test_request_grid_worked_case(spark):
+    from pixelmill.plans.requests import guidance_grid, number_prompts
+
+    prompts = number_prompts(spark.createDataFrame([(3 * i, f"caption {i}") for i in range(70)], "id long, caption string"))
+    rows = guidance_grid(prompts).filter("prompt_idx = 65 AND scale = 7").collect()
+    assert [(r.seed, r.path, r.caption) for r in rows] == [(43, "007/000065.jpg", "caption 65")]
