@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,15 @@ def split_finite(latents: DataFrame, latent_col: str = "latent") -> tuple[DataFr
 
 def fine_tune_examples(latents: DataFrame, schedule: DataFrame, seed, prediction_type: str = "v_prediction",
                        snr_gamma: float | None = 5.0, num_timesteps: int = 1000, noise_offset: float = 0.0,
-                       epoch: int = 0) -> tuple[DataFrame, DataFrame]:
+                       epoch: int = 0, keep: Sequence[str] = ("sample_id",)) -> tuple[DataFrame, DataFrame]:
     """``(examples, quarantine)``: per finite latent a timestep, noise, noisy input, target and
-    min-SNR weight; latents with NaN or infinite values go to the quarantine.
+    min-SNR weight, after the columns ``keep``; latents with NaN or infinite values go to the quarantine.
     """
     good, bad = split_finite(latents)
     noised = examples.draw_noise(good, seed, num_timesteps, noise_offset, epoch)
     made = examples.noise_latents(noised, schedule, prediction_type)
     out = made.withColumn("weight", sched.snr_weight("snr", snr_gamma, prediction_type).cast("double"))
-    return out.select("sample_id", "t", "noise", "noisy", "target", "weight"), bad
+    return out.select(*keep, "t", "noise", "noisy", "target", "weight"), bad
 
 
 def distillation_examples(latents: DataFrame, schedule: DataFrame, grid: DataFrame, teacher, seed,

@@ -32,13 +32,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark would resolve it on, so that tasks writing through other
+    libraries reach the same place. Where that is the local one by default, a plain absolute path."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    plain = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = plain.getFileSystem(conf).makeQualified(plain)
+    local = full.toString().startswith("file:") and conf.get("fs.defaultFS", "file:///").startswith("file:")
+    return full.toUri().getPath() if local else full.toString()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique (not yet existing) folder path under the checkpoint root for one job run."""
-    base = checkpoint_root(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
+    base = qualified_path(spark, checkpoint_root(spark))
     path = os.path.join(base, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
+    if path.startswith("/"):
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
 

@@ -3,7 +3,7 @@
 Tasks write through ``pyarrow.fs``, so the same code serves local disks, HDFS and object stores.
 Each file is first written under ``<root>/_staging/<attempt>/`` and then moved to its final name,
 so a reader never sees a partial file and a retried task simply replaces the file whole. The
-staging folder is made by the job and removed by it when the job is done.
+staging folder is made by the job, which removes it when all its files have moved.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import hashlib
 import uuid
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK = 8 * 1024 * 1024
 
@@ -57,14 +58,13 @@ def write_table_atomic(root: str, rel: str, table: pa.Table, compression: str =
 
 
 def remove_staging(root: str) -> None:
-    """Remove the ``_staging`` folder this job made under ``root`` (if any is left)."""
-    fsys, base = filesystem(root)
-    target = join(base, "_staging")
-    from pyarrow import fs
-
-    info = fsys.get_file_info(target)
-    if info.type == fs.FileType.Directory:
-        fsys.delete_dir(target)
+    """Remove the ``_staging`` folder under ``root`` once it is empty. What a lost task left there stays;
+    readers skip it."""
+    spark = SparkSession.active()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/_staging")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path) and not len(store.listStatus(path)):
+        store.delete(path, False)
 
 
 def file_digests(path: str) -> tuple[int, str, str]:

@@ -1,7 +1,7 @@
 import numpy as np
 
 from pixelmill import standins
-from pixelmill.jobs import inference as jinf
+from pixelmill.jobs import inference as jinf, tensors
 
 
 def test_encode_images_samples_from_encoder(spark):
@@ -112,3 +112,25 @@ def test_checkpoints_rank_by_error_on_the_same_examples(spark, sf_small, tmp_pat
     assert twins[0].loss == twins[1].loss and [r["rank"] for r in twins] == [1, 2]
     none = compare_checkpoints(examples.limit(0), files, standins.saved_denoiser).collect()
     assert [(r.rows, r.loss) for r in none] == [(0, None)] * 2
+
+
+def test_denoiser_scores_match_numpy(spark, sf_small):
+    made = {r.sample_id: r for r in tensors.fine_tune_examples(spark, sf_small).collect()}
+    ids = np.array([[49406] + [49407] * 76])
+    shift = 0.01 * standins.word_text_encoder()(ids)["last"].mean()
+    errors = {}
+    for r in made.values():
+        guess = 0.5 * np.array(r.noisy["values"]) + r.t / 1000 + shift
+        errors.setdefault(r.t // 100 * 100, []).append(r.weight * np.mean((guess - np.array(r.target["values"])) ** 2))
+    found = {r.band_start: (r.rows, r.loss) for r in jinf.score_denoiser(spark, sf_small).collect()}
+    assert set(found) == set(errors)
+    assert all(found[b][0] == len(e) and abs(found[b][1] - np.mean(e)) < 1e-4 for b, e in errors.items())
+    for r in jinf.predict_noise(spark, sf_small).collect():
+        guess = 0.5 * np.array(made[r.sample_id].noisy["values"]) + r.t / 1000 + shift
+        assert np.allclose(r.prediction["values"], guess, atol=1e-4)
+
+
+def test_validation_images_show_the_first_prompt(spark, sf_small):
+    rows = jinf.validation_images(spark, sf_small).collect()
+    assert sorted(r.seed for r in rows) == [0, 1, 2, 3] and {r.prompt_idx for r in rows} == {0}
+    assert len({r.sha1 for r in rows}) == 4
