@@ -1,19 +1,21 @@
 """Secrets in texts: known forms, and strings that pass a battery of randomness tests.
 
-Keys and tokens are drawn at random, words and names are not. Each long string without blanks is
-taken as written in the smallest alphabet that holds it (digits, hex, base 32, base 62, base 64). It is
-then tested against uniform, independent letters: by the counts of letters (chi-squared), by the
-number of runs above and below the middle of the alphabet, and by the correlation of each letter
-with the next. A string rejected by the battery is ordinary. For the others, the evidence against
-ordinary text grows with length: ordinary strings match a random one of ``n`` letters only with a
-probability that falls with ``n`` and with the letters used, and these probabilities pass a
-Benjamini-Hochberg step over all strings of the text, which bounds the share of false finds.
+Keys and tokens are drawn at random, words and names are not. Long runs without blanks are searched for
+the part, between joining signs such as ``/``, that is most likely drawn from one alphabet (hex, base 32,
+base 36, base 62, base 64) rather than written as ordinary text. Ordinary text is described by how letters
+follow each other in words and how often words, numbers and signs take turns. The part is then tested
+against uniform, independent letters: by the counts of letters (chi-squared), by the number of runs above
+and below the middle of the alphabet, and by the correlation of each letter with the next. A part rejected
+by this battery is ordinary. For the others, the ratio of the two likelihoods grows with every letter and
+bounds the chance of ordinary text; these chances pass a Benjamini-Hochberg step over all parts of the
+text, which bounds the share of false finds.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,47 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
-#: Long strings with a digit, as words hardly have any.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Shortest string that is tested for randomness.
+LEAST = 20
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST)
 DIGIT = re.compile(r"[0-9]")
-DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ALPHABETS = [DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
+DIGITS, UPPER, LOWER, SIGNS = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "+/-_"
+#: No alphabet of digits alone: numbers are ordinary.
+ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", LOWER + "234567", DIGITS + LOWER, DIGITS + UPPER,
              DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
 BATTERY_LEVEL = 0.001
-#: Chance that the class (digit, upper, lower) of a letter in ordinary text differs from the one before.
-CLASS_CHANGE = 0.1
+#: How rare each letter a-z is after a-z and, in the last row, at the start of a word: ``-log2`` of its share
+#: among 28,699 English words and names, as a hex digit.
+LETTER_PAIRS = """
+8545875759634395a343666957 35783cb739e3993af3573baf6b 396939a34f45992a94645caf6b 3875276729a56738c448477c5b
+475356686a8453768234766668 396b338c2ad49b3af4644e9a6f 378829533ba58549f3464c9f6b 27982aa73c96673aa5644b7f5c
+4645465aaa745246a54485a8a7 2b8a2ba94979a828f7792bcd9d 378727952a858547f6375b7f5f 378527893c737937f955579d4b
+256a28b93cc84734f8595b9f6b 4843362848678549a933679a78 6655865869644245d344455879 39883a944c948a34f3555fac7c
+579978996ea7987a888708bcac 376527683a665537a544578c5b 474738933c6566448842496c7f 386928942cc67839d444597b58
+5555465959744385b33499b898 3ac91b9a2fb89a4bf8797beb7f 277727843b768438f547ad767b 484936a52eb76752877358856d
+3655367749844445f535686a68 278828863f857848f787599d53 44445555566545548434665a88""".split()
+#: Chances that a lower-case letter, an upper-case letter, a digit or a sign comes next, after each of these.
+NEXT_KIND = np.array([[0.8, 0.05, 0.05, 0.1], [0.45, 0.4, 0.05, 0.1], [0.07, 0.07, 0.76, 0.1], [0.55, 0.2, 0.2, 0.05]])
+CODES = np.full(128, 255, dtype=np.uint8)
+CODES[[ord(c) for c in LOWER + UPPER + DIGITS + SIGNS]] = np.arange(66)
+
+
+def ordinary_text() -> np.ndarray:
+    """``[a, b]``: log probability that ``b`` follows ``a`` in ordinary text, by codes; a run starts as after a sign."""
+    pairs = 0.5 ** np.array([[int(x, 16) for x in row] for row in LETTER_PAIRS])
+    pairs /= pairs.sum(axis=1, keepdims=True)
+    kind = np.repeat(np.arange(4), [26, 26, 10, 4])
+    out = NEXT_KIND[kind[:, None], kind[None, :]]
+    for a, b in product(range(4), range(2)):  # a word goes on, or a new one starts
+        out[np.ix_(kind == a, kind == b)] *= pairs[:26] if (a, b) in ((0, 0), (1, 0), (1, 1)) else pairs[26]
+    out[:, kind == 2] /= 10
+    out[:, kind == 3] /= 4
+    return np.log(out)
+
+
+ORDINARY = ordinary_text()
+#: Log probability of each code in each alphabet; a letter outside it rules the alphabet out.
+UNIFORM = np.array([[-math.log(len(a)) if c in a else -1e6 for c in LOWER + UPPER + DIGITS + SIGNS] for a in ALPHABETS])
 
 
 def normal_tail(z: float) -> float:
@@ -41,18 +75,9 @@ def normal_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def battery(text: str) -> tuple[float, float]:
-    """``(p_random, p_ordinary)`` of a string.
-
-    ``p_random`` is the smallest p-value of the three tests for uniform, independent letters, times
-    three. ``p_ordinary`` bounds the probability that ordinary text changes between digits and upper
-    and lower case letters as often as this string does; it falls with length.
-    """
-    alphabet = next((a for a in ALPHABETS if set(text) <= set(a)), None)
-    n = len(text)
-    if alphabet is None or len(alphabet) == 10:  # numbers are ordinary
-        return 0.0, 1.0
-    size = len(alphabet)
+def battery(text: str, alphabet: str) -> float:
+    """The smallest p-value of the three tests for uniform, independent letters of ``alphabet``, times three."""
+    n, size = len(text), len(alphabet)
     at = np.array([alphabet.index(c) for c in text], dtype=float)
     counts = np.bincount(at.astype(int), minlength=size)
     chi = float(((counts - n / size) ** 2).sum() * size / n)
@@ -64,27 +89,51 @@ def battery(text: str) -> tuple[float, float]:
     centred = at - (size - 1) / 2
     serial = float((centred[1:] * centred[:-1]).sum()) / ((size * size - 1) / 12 * math.sqrt(n - 1))
     p_serial = 2 * normal_tail(abs(serial))
-    kinds = [c.isdigit() + 2 * c.isupper() for c in text if c.isalnum()]  # signs may join ordinary words
-    steps = max(1, len(kinds) - 1)
-    share = sum(a != b for a, b in zip(kinds, kinds[1:])) / steps
-    if share <= CLASS_CHANGE:
-        return min(1.0, 3 * min(p_uniform, p_runs, p_serial)), 1.0
-    distance = share * math.log(share / CLASS_CHANGE)
-    if share < 1:
-        distance += (1 - share) * math.log((1 - share) / (1 - CLASS_CHANGE))
-    return min(1.0, 3 * min(p_uniform, p_runs, p_serial)), math.exp(-steps * distance)
+    return min(1.0, 3 * min(p_uniform, p_runs, p_serial))
+
+
+def random_parts(run: str, least: float) -> tuple[int, list[tuple[float, int, int]]]:
+    """How many parts of ``run`` begin at its start or after a sign, and ``(-evidence, start, end)`` of
+    the parts with the most evidence, ``least`` or more, that pass the battery.
+
+    The evidence is the log ratio of the likelihoods as random letters and as ordinary text.
+    """
+    codes = CODES[np.frombuffer(run.encode("ascii"), dtype=np.uint8)]
+    signs = np.zeros(len(codes), dtype=bool)  # strings are taken as a whole
+    gain = UNIFORM[:, codes] - ORDINARY[np.concatenate([codes[:0], [65], codes[:-1]]), codes]
+    sums = np.concatenate([np.zeros((len(ALPHABETS), 1)), np.cumsum(gain, axis=1)], axis=1)
+    starts, ends = np.concatenate([[True], signs]), np.concatenate([signs, [True]])
+    found, rest = [], [(0, len(run))]
+    while rest:
+        a, b = rest.pop()
+        if b - a < LEAST:
+            continue
+        before = np.where(starts[a:b + 1], sums[:, a:b + 1], np.inf)
+        lowest = np.minimum.accumulate(before, axis=1)[:, :b - a + 1 - LEAST]
+        evidence = np.where(ends[a + LEAST:b + 1], sums[:, a + LEAST:b + 1] - lowest, -np.inf)
+        k, at = np.unravel_index(int(evidence.argmax()), evidence.shape)
+        if evidence[k, at] < least:
+            continue
+        start, end = a + int(before[k, :at + 1].argmin()), a + LEAST + int(at)
+        if battery(run[start:end], ALPHABETS[k]) >= BATTERY_LEVEL:
+            found.append((-float(evidence[k, at]), start, end))
+        rest += [(a, start), (end, b)]
+    return int(starts[:-1].sum()), found
 
 
 def random_strings(text: str, false_share: float = 0.001) -> list[tuple[int, int]]:
     """Spans of strings in ``text`` that pass the battery, with a bounded share of false finds."""
-    tested = []
-    if DIGIT.search(text):
-        for m in CANDIDATE.finditer(text):
-            p_random, p_ordinary = battery(m.group().rstrip("="))
-            tested.append((p_ordinary if p_random >= BATTERY_LEVEL else 1.0, m.span()))
+    tested, total = [], 0
+    # A part passes if its chance, at most alphabets / likelihood ratio, is below its share of false finds.
+    least = math.log(len(ALPHABETS) / false_share)
+    for m in RUN.finditer(text):
+        run = m.group().rstrip("=")
+        parts, found = random_parts(run, least)
+        total += parts
+        tested += [(p, m.start() + a, m.end() if b == len(run) else m.start() + b) for p, a, b in found]
     tested.sort()
-    passed = max((i for i, (p, _) in enumerate(tested, 1) if p <= false_share * i / len(tested)), default=0)
-    return [span for _, span in tested[:passed]]
+    passed = max((i for i, (p, _, _) in enumerate(tested, 1) if p + least <= math.log(i / total)), default=0)
+    return [(a, b) for _, a, b in tested[:passed]]
 
 
 def secrets(text: str | None) -> list[tuple[int, int, int]]:
