@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 #: Shortest string that is tested for randomness.
 LEAST = 20
-RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST)
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST)
 DIGIT = re.compile(r"[0-9]")
 DIGITS, UPPER, LOWER, SIGNS = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "+/-_"
 #: No alphabet of digits alone: numbers are ordinary.
@@ -99,7 +99,7 @@ def random_parts(run: str, least: float) -> tuple[int, list[tuple[float, int, in
     The evidence is the log ratio of the likelihoods as random letters and as ordinary text.
     """
     codes = CODES[np.frombuffer(run.encode("ascii"), dtype=np.uint8)]
-    signs = np.zeros(len(codes), dtype=bool)  # strings are taken as a whole
+    signs = codes >= 62
     gain = UNIFORM[:, codes] - ORDINARY[np.concatenate([codes[:0], [65], codes[:-1]]), codes]
     sums = np.concatenate([np.zeros((len(ALPHABETS), 1)), np.cumsum(gain, axis=1)], axis=1)
     starts, ends = np.concatenate([[True], signs]), np.concatenate([signs, [True]])
