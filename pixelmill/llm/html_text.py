@@ -26,6 +26,8 @@ BLOCKS = ("html body div section article main p ul ol li dl dt dd table thead tb
           "footer aside form fieldset blockquote pre figure figcaption address details summary ins hr center").split()
 BLOCK_SET = frozenset(BLOCKS)
 NOT_TEXT = frozenset("head title script style noscript template svg iframe object canvas audio video select textarea button".split())
+#: What a head may hold; anything else ends it, as pages may leave out its end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another of the second group opens in the same parent.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -67,6 +69,8 @@ class PageTree(HTMLParser):
                 setattr(parent, name, getattr(parent, name) + getattr(own, name))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in IN_HEAD and self._in_head():
+            self.handle_endtag("head")
         if tag in BLOCK_SET:
             self.block += 1
             if any(t == "p" for t, _ in self.open):
@@ -92,6 +96,9 @@ class PageTree(HTMLParser):
             self.elements.append(Element(tag, self.at, self.elements[self.at].depth + 1, names, known.get("data-main")))
             self.at = len(self.elements) - 1
 
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def _end(self, tag: str) -> None:
         while self.open:
             name, self.at = self.open.pop()
@@ -106,6 +113,8 @@ class PageTree(HTMLParser):
             self._end(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._end("head")
         if not self.hidden:
             self.pieces.append((self.block, self.at, data))
             own, n = self.elements[self.at], len(data.strip())
