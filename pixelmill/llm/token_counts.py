@@ -3,8 +3,8 @@
 Works for vocabularies whose words end in a mark and whose white space is dropped. Within a word,
 the last token of the encoding of each prefix is the only one that is compatible with the last
 token of the prefix before it, so one pass over the word stores the count at every prefix. Counts
-add up over words. Total counts, budgets and cuts are then read from the stored counts, without
-encoding a shortened text again.
+add up over words. Counts are kept at blanks first; where a budget runs out, those of the words and
+letters there give the exact cut.
 """
 
 from __future__ import annotations
@@ -27,6 +27,30 @@ from .bpe import NO_RANK, PAIRS_KEPT, PIECES_KEPT, merged, read_file
 SPACE = "\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{SPACE}\p{{L}}\p{{N}}]+")
 
+#: Characters with what may be composed with them: marks, and the vowels and final consonants of Korean syllables.
+CLUSTERS = regex.compile(r"(?s).[\p{M}\u1160-\u11ff]*")
+
+
+def normal(text: str) -> str:
+    """``text`` as the vocabulary's normaliser has it, apart from white space."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final sigma
+    return text.lower()
+
+
+def places(text: str) -> list[int | None]:
+    """Length of ``normal(text[:i])`` for every ``i``; None between characters that are composed into others."""
+    if text.isascii():
+        return list(range(len(text) + 1))
+    out: list[int | None] = [0]
+    for cluster in CLUSTERS.findall(text):
+        if unicodedata.is_normalized("NFC", cluster):
+            for c in cluster:
+                out.append(out[-1] + len(c.lower()))
+        else:
+            out += [None] * (len(cluster) - 1) + [out[-1] + len(normal(cluster))]
+    return out
+
 
 def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary: itself, or one from 256 on."""
@@ -121,9 +145,7 @@ class PrefixCounter:
         """Tokens of what lies between two blanks."""
         if not chunk:
             return 0
-        if not chunk.isascii():
-            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")  # no final sigma
-        chunk = chunk.lower()
+        chunk = normal(chunk)
         if chunk.isalpha():
             return self.word(chunk)
         counts = self.counts.get
@@ -140,10 +162,58 @@ class PrefixCounter:
             counts = [known(x) or chunk(x) for x in text.split(" ")]
         return np.cumsum(np.array(counts, dtype=np.int64))
 
+    def letters(self, word: str) -> list[int]:
+        """Tokens of the word's first 0, 1, 2, ... letters."""
+        if word[0] == "'" and word[1:].isalpha():  # an ending such as 'll is two words until it is complete
+            return [sum(map(self.word, WORDS.findall(word[:i]))) for i in range(len(word) + 1)]
+        counts = self.word_prefixes(word.encode("utf-8", "surrogatepass"))
+        ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in word])
+        return [0, *(counts[end - 1] for end in ends)]
+
+    def longest(self, text: str, budget: int) -> int:
+        """Code points of the longest prefix within ``budget`` tokens, for a text without special strings."""
+        plain, words, total = normal(text), [], 0
+        for m in WORDS.finditer(plain):
+            words.append((m.start(), m.group(), total))
+            total += self.word(m.group())
+            if total > budget:
+                break
+        else:
+            return len(text)
+        at, last, counts = places(text), m.end(), None
+        whole = next(i for i, place in enumerate(at) if place is not None and place >= last)
+        for i in range(whole, 0, -1):  # a longer prefix of a word may have fewer tokens, so the longest come first
+            known = i
+            while at[known] is None:
+                known -= 1
+            while len(words) > 1 and words[-1][0] >= at[known]:
+                words.pop()
+                counts = None
+            start, word, before = words[-1]
+            if known < i:
+                used = before + sum(map(self.word, WORDS.findall(plain[start:at[known]] + normal(text[known:i]))))
+            else:
+                counts = counts or self.letters(word)
+                used = before + counts[max(0, min(at[i] - start, len(word)))]
+            if used <= budget:
+                return i
+        return 0
+
     def cut(self, text: str, budget: int) -> int:
-        """Code points of the longest prefix, ending before a blank or the end, within ``budget`` tokens."""
-        within = int(np.searchsorted(self.prefixes(text), budget, side="right"))
-        return min(len(text), sum(len(x) + 1 for x in text.split(" ")[:within]) - 1) if within else 0
+        """Code points of the longest prefix within ``budget`` tokens, wherever it ends."""
+        sums, chunks = self.prefixes(text), text.split(" ")
+        within = int(np.searchsorted(sums, budget, side="right"))
+        if within == len(chunks):
+            return len(text)
+        at = sum(len(x) + 1 for x in chunks[:within])
+        left, chunk, start = budget - (int(sums[within - 1]) if within else 0), chunks[within], 0
+        for m in self.special.finditer(chunk) if self.special else ():
+            used = self.chunk(chunk[start:m.start()]) + 1
+            if used > left:
+                chunk = chunk[:m.end() - 1]  # without its end, a special string is text like any other
+                break
+            left, start = left - used, m.end()
+        return at + start + self.longest(chunk[start:], left)
 
 
 @lru_cache(maxsize=2)
@@ -157,7 +227,7 @@ def default_vocabulary() -> str:
 
 def count_tokens(text_column, budget: int = 2048, path: str | None = None):
     """Column of structs: ``n_tokens`` of the whole text and ``cut_chars``, the code points of its
-    longest prefix (ending before a blank or the end) that has at most ``budget`` tokens.
+    longest prefix that has at most ``budget`` tokens, wherever it ends.
 
     A null or empty text has no tokens. Special tokens are not added; their strings in a text count
     as one token, as the vocabulary's own library has it.
