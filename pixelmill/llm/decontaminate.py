@@ -4,22 +4,24 @@ An item is its set of word shingles. An item of ``n`` shingles that a document c
 ``t`` misses at most ``(1 - t) n`` of them, so at least one of its ``floor((1 - t) n) + 1`` smallest
 shingle hashes is in the document. Items are partitioned by size and each partition keeps as many
 minimum hashes as its largest item needs; documents are probed with all their shingles, whatever
-their length. The document's shingles then decide exactly.
+their length. The document's shingles then decide exactly. An item of fewer words than a shingle is
+one sequence, which a document contains as a whole or not at all.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes that belong to words: ASCII letters and digits, and everything beyond ASCII.
-WORD_BYTE = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
+#: Letters of scripts that write words without blanks between them.
+UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x100000001B3)
 SLICE_BYTES = 1 << 20
@@ -40,26 +42,40 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, starts)``: hashes of the word shingles of all texts, and where each text begins.
+@lru_cache(maxsize=1)
+def letter_kinds() -> np.ndarray:
+    """For every code point: 1 for letters and digits, 2 for those that are words of their own, else 0."""
+    points = np.arange(0x110000, dtype=np.uint32)
+    kinds = np.char.isalnum(points.view("U1")).astype(np.uint8)
+    kinds[[i for i in np.flatnonzero(kinds).tolist() if UNSPACED.match(chr(i))]] = 2
+    return kinds
 
-    Words are runs of letters and digits in lower case; a text with fewer words than a shingle has
-    none. The hash of a word is a polynomial over its bytes, from differences of running sums.
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, text_of)``: hashes of the words of all texts, and the position of each word's text.
+
+    Words are runs of letters and digits in lower case; in scripts without blanks every letter is one.
+    The hash of a word is a polynomial over its letters, from differences of running sums.
     """
-    data = np.frombuffer("\0".join([*texts, ""]).lower().encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    inside = np.concatenate([[False], WORD_BYTE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    begin, end = edges[::2], edges[1::2]
+    data = np.frombuffer("\0".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    kinds = np.concatenate([[0], letter_kinds()[data], [0]])
+    run, alone = kinds == 1, kinds[1:-1] == 2
+    begin = np.flatnonzero(run[1:-1] & ~run[:-2] | alone)
+    end = np.flatnonzero(run[1:-1] & ~run[2:] | alone) + 1
     up, down = powers(len(data) + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)])
     hashes = mixed((sums[end] - sums[begin]) * down[begin])
-    text_of = np.searchsorted(np.flatnonzero(data == 0), begin)  # a NUL within a text was replaced
+    return hashes, np.searchsorted(np.flatnonzero(data == 0), begin)  # a NUL within a text was replaced
+
+
+def shingles(hashes: np.ndarray, text_of: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, text_of)`` of the shingles of ``words`` words within the texts."""
     n = max(0, len(hashes) - words + 1)
     joined = np.zeros(n, dtype=np.uint64)
     for i in range(words):
         joined = mixed(joined * BASE + hashes[i:i + n])
     whole = text_of[:n] == text_of[words - 1:words - 1 + n]
-    return joined[whole], np.searchsorted(text_of[:n][whole], np.arange(len(texts) + 1))
+    return joined[whole], text_of[:n][whole]
 
 
 def text_slices(texts: pa.Array):
@@ -80,8 +96,21 @@ class ItemIndex:
     """MinHash sketches of items, partitioned by size, with their exact shingle sets."""
 
     def __init__(self, items: list[tuple[int, str]], words: int, share: float):
-        hashes, starts = shingles([text.replace("\0", " ") for _, text in items], words)
+        every, text_of = word_hashes([text.replace("\0", " ") for _, text in items])
+        lengths = np.bincount(text_of, minlength=len(items))
+        hashes, owner = shingles(every, text_of, words)
+        starts = np.searchsorted(owner, np.arange(len(items) + 1))
         self.ids, self.sets = [], []
+        #: Items shorter than a shingle: for each length, the hashes of their sequences and the ids of each.
+        self.short: dict[int, tuple[np.ndarray, list[list[int]]]] = {}
+        for n in range(1, words):
+            sequences = defaultdict(list)
+            for h, k in zip(*(x.tolist() for x in shingles(every, text_of, n))):
+                if lengths[k] == n:
+                    sequences[h].append(items[k][0])
+            if sequences:
+                order = sorted(sequences)
+                self.short[n] = np.array(order, dtype=np.uint64), [sequences[h] for h in order]
         partitions = defaultdict(list)
         for k, (item, _) in enumerate(items):
             own = np.unique(hashes[starts[k]:starts[k + 1]])  # sorted: the minimum hashes come first
@@ -105,7 +134,15 @@ class ItemIndex:
 
     def matches(self, texts: list[str], words: int):
         """``(text, item id, shared, size)`` for items contained to the share, by exact shingle sets."""
-        hashes, starts = shingles(texts, words)
+        every, word_text = word_hashes(texts)
+        for n, (wanted, ids) in self.short.items():
+            hashes, owner = shingles(every, word_text, n)
+            at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
+            hit = wanted[at] == hashes
+            for text, k in np.unique(np.stack([owner[hit], at[hit]], axis=1), axis=0).tolist():
+                yield from ((text, item, 1, 1) for item in ids[k])
+        hashes, owner = shingles(every, word_text, words)
+        starts = np.searchsorted(owner, np.arange(len(texts) + 1))
         near = np.flatnonzero(self.filter[hashes >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.minima, hashes[near], side="left")
         high = np.searchsorted(self.minima, hashes[near], side="right")
@@ -161,8 +198,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", text_
     """``docs`` with a column ``name``: the items whose shingles the text contains to ``share`` or more.
 
     An existing column of that name is replaced; all others stay. The items are sent to the workers
-    in blocks of ``block_bytes``, so a benchmark of any size can be used. Items and texts shorter
-    than a shingle, null texts and empty tables match nothing.
+    in blocks of ``block_bytes``, so a benchmark of any size can be used. An item
+    shorter than a shingle counts as one and is found as a whole sequence of words. Items without a word,
+    null texts and empty tables match nothing.
     """
     found = [contained_items(F.col(text_column), block, words, share)
              for block in item_blocks(benchmark, item_id, item_text, block_bytes)]
