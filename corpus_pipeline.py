@@ -28,11 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep one row of each group of near-duplicates: one with the smallest id, or any if all ids are null."""
     ship_package(spark)
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Ids may repeat or be null. The rows' own numbers are stored, as they could change when computed again.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")  # null ids come last
+    groups = simhash.near_duplicates(rows.withColumn("_key", key), "_key")
+    dropped = groups.where("_key._row <> component_id._row").select("_key._row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

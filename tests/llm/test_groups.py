@@ -6,6 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pixelmill.llm import bpe, components, simhash, training_order, vector_join
 
 
@@ -63,6 +64,15 @@ def test_near_duplicates_equal_brute_force(spark, sf_small):
     assert simhash.near_duplicates(df.limit(0)).isEmpty()
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "tall", "sweet", "loud"))
+    rows = [(5, one), (1, one), (1, one), (None, one), (7, two), (7, one), (None, three), (None, three), (9, four), (9, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (7, two), (None, three), (9, four)], key=str)
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(60, 12))
