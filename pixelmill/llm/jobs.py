@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pixelmill.session import ship_package, spread_rows, table
 
-from . import bpe, decontaminate, html_text, language, quality, secret_scan, simhash, token_counts, training_order, vector_join
+from . import (bpe, decontaminate, html_text, language, merkle, phrases, quality, repeated_text, secret_scan, simhash, token_counts,
+               training_order, vector_join)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +107,29 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread_rows(table(spark, data_dir, "pages"), "page_id")
     found = pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur twice or more."""
+    found = repeated_text.without_repeats(documents(spark, data_dir))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest digests and proofs of all documents, checked with every third text in lower case."""
+    docs = table(spark, data_dir, "documents")
+    ship_package(spark)
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    changed = merkle.leaf_digest(*(F.translate("text", upper, lower) if c == "text" else F.col(c) for c in columns))
+    given = {"changed": F.when(part("doc_id", 3) == 0, changed)}
+    found = merkle.manifest(docs, "lang", "doc_id", columns, given)
+    folded = merkle.folded(F.coalesce("changed", "leaf"), F.col("proof"))
+    out = found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(documents(spark, data_dir))
