@@ -31,7 +31,7 @@ from .tables import stored
 SHARDS = 3
 #: Bytes of text looked at together; longer texts are cut at a sign that ends a piece.
 CHUNK = 1 << 22
-TABLE_BITS = 26
+TABLE_BITS = 24
 
 _BREAK = re.compile(rb"[.,;:!?\x0a-\x0d]")
 _KIND = np.zeros(256, np.uint8)  # 0: part of a word
@@ -177,6 +177,8 @@ def phrase_counts(docs: DataFrame, lang_column: str = "lang", text_column: str =
         often = counts.where(F.col("n") >= least).select("lang", "phrase")
         tables.append(spark.sparkContext.broadcast(
             bit_table(often.mapInArrow(lambda b: _keys(b, longest), "key long"), TABLE_BITS)))
+        if before is not None:
+            before.destroy()  # its scan is stored
         # A phrase first seen a cycle ago is complete.
         counts = counts.where((F.col("n") >= least) | (F.col("seen") + SHARDS - 1 > scan))
 
