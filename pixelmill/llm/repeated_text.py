@@ -35,12 +35,12 @@ from .bit_table import bit_table, in_table
 
 ANCHOR = 40
 #: Bytes of text in a shard.
-SHARD_BITS = 22
+SHARD_BITS = 21
 #: An anchor is frequent if it occurs so often in a shard, and so often in all of those shards.
 OFTEN_IN_SHARD, OFTEN = 8, 512
-FREQUENT_BITS, REPEATED_BITS = 22, 27
+FREQUENT_BITS, REPEATED_BITS = 22, 26
 #: Suffixes merged at once, if no anchor has more.
-MERGED = 1 << 17
+MERGED = 1 << 15
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = (np.arange(1, 257, dtype=np.uint64) * _MIX ^ np.arange(1, 257, dtype=np.uint64) * _MIX >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -139,18 +139,23 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int, frequent, repeated
         for g, a, b, lead, p, o in zip(gram.view(np.int64).tolist(), first.tolist(), (last + length).tolist(), (at - first).tolist(),
                                        part.tolist(), offset.tolist()):
             doc, size, start = places[p]
-            found.setdefault((g, lead, whole[a:b]), []).append({"doc": doc, "size": size, "at": start + o})
+            seen = found.setdefault((g, lead, whole[a:b]), [0, {}])
+            seen[0] += 1
+            seen[1][doc, size, start + o] = None  # equal texts share their places
         rows = list(found.items())
         for i in range(0, len(rows), 1 << 14):
-            keys, at = zip(*rows[i:i + (1 << 14)])
+            keys, seen = zip(*rows[i:i + (1 << 14)])
             grams, leads, texts = zip(*keys)
+            copies, at = zip(*seen)
+            offsets = np.cumsum([0, *map(len, at)])
+            flat = np.array([place for own in at for place in own], np.int64)
+            own = pa.StructArray.from_arrays([pa.array(c) for c in flat.T], names=["doc", "size", "at"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams, pa.int64()), pa.array(leads, pa.int32()), pa.array(texts, pa.binary()), pa.array(at, _PLACES)],
-                names=["gram", "lead", "context", "places"])
+                [pa.array(grams, pa.int64()), pa.array(leads, pa.int32()), pa.array(texts, pa.binary()), pa.array(copies, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), own)], names=["gram", "lead", "context", "copies", "places"])
 
 
-_PLACES = pa.list_(pa.struct([("doc", pa.int64()), ("size", pa.int64()), ("at", pa.int64())]))
-_CONTEXTS = "gram long, lead int, context binary, places array<struct<doc: long, size: long, at: long>>"
+_CONTEXTS = "gram long, lead int, context binary, copies int, places array<struct<doc: long, size: long, at: long>>"
 
 
 def interleaved(right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -222,11 +227,10 @@ def _merged(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         contexts = table["context"].to_pylist()
         near, far = merge(contexts, lead, length)
         places = table["places"].combine_chunks()
-        copies = np.diff(places.offsets.to_numpy())
-        several = copies > 1  # more than once in a shard: all of it is repeated
+        several = table["copies"].to_numpy() > 1  # more than once in a shard: all of it is repeated
         sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
         near[several], far[several] = (lead - (sizes - length))[several], lead[several]
-        row = np.repeat(np.arange(len(lead)), copies)
+        row = np.repeat(np.arange(len(lead)), np.diff(places.offsets.to_numpy()))
         kept = np.flatnonzero(far[row] >= 0)
         row, flat = row[kept], places.flatten().take(pa.array(kept))
         at = flat.field("at").to_numpy()
@@ -287,7 +291,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     contexts = texts.mapInArrow(lambda b: _contexts(b, length, frequent, repeated), _CONTEXTS)
     merged = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         lambda b: _merged(b, length), "doc long, size long, start long, end long")
-    spans = merged.groupBy("doc", "size").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = merged.distinct().groupBy("doc", "size").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     keyed = rows.withColumn("doc", F.xxhash64("text")).withColumn("size", F.octet_length("text").cast("long"))
     cut = F.arrow_udf(_without, "struct<kept: binary, removed: array<struct<start: long, end: long>>>")
     found = keyed.join(spans, ["doc", "size"], "left").select("id", "size", cut("text", "spans").alias("found"))
