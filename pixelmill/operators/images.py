@@ -151,6 +151,12 @@ def size_conditioning(orig: Column, crop: Column, target: Column) -> Column:
 
 # ---- pixel work (Python, fused) ---------------------------------------------------------
 
+def _normalized(pixels: np.ndarray, mean: Sequence[float], std: Sequence[float]) -> tuple:
+    levels = np.arange(256) / 255.0
+    vals = np.stack([((levels - m) / s).astype(np.float32)[pixels[..., c]] for c, (m, s) in enumerate(zip(mean, std))])
+    return ("tensor", list(vals.shape), vals.reshape(-1))
+
+
 def _render_one(data, spec: dict, th, tw, cy, cx, flip) -> tuple:
     img = decoded(spec["decode"], data)
     if img is None:
@@ -168,10 +174,7 @@ def _render_one(data, spec: dict, th, tw, cy, cx, flip) -> tuple:
         out = out[:, ::-1]
     mode = spec["output"]
     if mode == "tensor":
-        levels = np.arange(256) / 255.0
-        vals = np.stack([((levels - mean) / std).astype(np.float32)[out[..., c]]
-                         for c, (mean, std) in enumerate(zip(spec["mean"], spec["std"]))])
-        return ("tensor", list(vals.shape), vals.reshape(-1))
+        return _normalized(out, spec["mean"], spec["std"])
     out = np.ascontiguousarray(out)
     if mode == "png":
         return ("png", out.shape, encode_png(out))
@@ -273,7 +276,26 @@ def render(df: DataFrame, image_col: str = "image", target: Column | None = None
     return staged.mapInArrow(lambda batches: further(fn(batches)), schema)
 
 
+def normalize(df: DataFrame, pixels_col: str, mean: Sequence[float] = (0.5, 0.5, 0.5), std: Sequence[float] = (0.5, 0.5, 0.5)) -> DataFrame:
+    """Turn a column of 8-bit pixels, as :func:`render` gives them, into CHW float tensors ``(p/255 - mean)/std``.
+
+    A tensor takes four times the bytes of its pixels, so tables keep pixels and readers normalise.
+    """
+    keep = [c for c in df.columns if c != pixels_col]
+    rows = df.select(*keep, pixels_col)
+    keep_types = {f.name: f.dataType for f in rows.schema.fields}
+
+    def run(batches):
+        for rb in batches:
+            for i in range(rb.num_rows):
+                img = rb.column(len(keep))[i].as_py()
+                tensor = img and _normalized(np.frombuffer(img["data"], np.uint8).reshape(img["height"], img["width"], -1), mean, std)
+                yield _emit(rb.slice(i, 1), keep, keep_types, [tensor], "tensor", pixels_col)
+
+    return rows.mapInArrow(run, StructType([*(f for f in rows.schema.fields if f.name in keep), StructField(pixels_col, TENSOR_TYPE)]))
+
+
 __all__ = [
     "BooleanType", "CLIP_MEAN", "CLIP_STD", "PIXELS_TYPE", "TENSOR_TYPE", "center_offsets", "flip_flag",
-    "flipped_x", "image_reason", "probe_images", "random_offsets", "render", "resized_size", "size_conditioning",
+    "flipped_x", "image_reason", "normalize", "probe_images", "random_offsets", "render", "resized_size", "size_conditioning",
 ]

@@ -102,18 +102,3 @@ def spread_rows(df, key: str):
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
-
-
-def bounded_partitions(df, row_bytes, *keys: str, partition_bytes: int = 128 << 20):
-    """Spread rows over so many partitions that what a later stage makes of each stays near
-    ``partition_bytes``, ``row_bytes`` being the size it makes of a row.
-
-    Small encoded images become tensors of many megabytes: a partition that was cut by the size of its
-    files would hold thousands of them. Rows are ranged by ``keys``, so a table partitioned by the first
-    key gets few files. Partitions that are small enough already are left as they are.
-    """
-    from pyspark.sql import functions as F
-
-    total = df.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
-    n = -(-total // partition_bytes)
-    return df if n <= df.rdd.getNumPartitions() else df.repartitionByRange(n, *keys)

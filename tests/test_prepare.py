@@ -114,29 +114,59 @@ def test_prompt_choice_covers_every_candidate_and_drop(spark):
     assert {"a kite in the sky", "a red kite"} <= seen
 
 
-def test_partitions_are_bounded_by_what_a_stage_makes_of_them(spark):
-    from pyspark.sql import functions as F
-
-    from pixelmill.session import bounded_partitions
-
-    df = spark.range(100).withColumn("bucket", F.col("id") % 2).coalesce(1)
-    many = bounded_partitions(df, F.lit(1 << 20), "bucket", "id", partition_bytes=10 << 20)
-    sizes = [len(p) for p in many.rdd.glom().collect()]
-    assert len(sizes) == 10 and max(sizes) <= 20 and sum(sizes) == 100
-    assert bounded_partitions(df, F.lit(1), "bucket", "id").rdd.getNumPartitions() == 1
-    assert bounded_partitions(df.limit(0), F.lit(1), "bucket", "id").count() == 0
-
-
 def test_written_preparation_equals_the_computed_rows(spark, tmp_path):
     raw = spark.createDataFrame(_rows()[0], SCHEMA)
     config = prep.PrepareConfig()
     want = {r.sample_id: r for r in prep.prepare_samples(raw, config, SEED, 0).collect()}
     got = prep.write_prepared(raw, config, SEED, str(tmp_path))
-    assert got.columns == prep.PREPARED_COLUMNS and {r.sample_id: r for r in got.collect()} == want
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 4
+    assert got.columns == ["sample_id", "bucket", "input_ids", "original_size", "crop_top_left", "target_size", "image"]
+    assert {r.sample_id: r for r in got.collect()} == want
+    bad = prep.read_rejected(spark, f"{tmp_path}/samples", config).collect()
+    assert {r.sample_id: r.reason for r in bad} == {5: "bad_image", 6: "null_image", 7: "null_prompt", 8: "null_candidate"}
     assert prep.write_prepared(raw.limit(0), config, SEED, f"{tmp_path}/none").count() == 0
 
 
+def test_preparation_reads_each_image_once(spark, tmp_path):
+    spark.createDataFrame(_rows()[0], SCHEMA).write.parquet(f"{tmp_path}/raw")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(image):
+        reads.add(1)
+        return image
+
+    raw = spark.read.parquet(f"{tmp_path}/raw").withColumn("image", counted("image"))
+    config = prep.PrepareConfig()
+    prep.write_samples(raw, config, SEED, f"{tmp_path}/out")
+    assert 0 < reads.value <= 10
+
+
+def test_stored_files_hold_few_tensors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prep, "FILE_TENSOR_BYTES", 12 * 64 * 3)  # three tensors of 8 x 8
+    png = encode_png(_gradient(6, 10, 1))
+    raw = spark.createDataFrame([(i, "8_8_003000000", png, "a kite", []) for i in range(20)], SCHEMA).coalesce(1)
+    config = prep.PrepareConfig(resolution=8)
+    prepared = prep.write_prepared(raw, config, SEED, str(tmp_path))
+    sizes = [r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20 and max(sizes) <= 3
+
+
+def test_latents_come_from_the_prepared_tensors(spark):
+    """A made-up encoder that averages each channel, against the same means of the prepared tensors."""
+    raw = spark.createDataFrame(_rows()[0], SCHEMA)
+    config = prep.PrepareConfig()
+
+    def encoder():
+        return lambda x: (x.mean(axis=(2, 3), keepdims=True), np.zeros((len(x), 3, 1, 1)))
+
+    want = {r.sample_id: np.asarray(r.image.values).reshape(r.image.shape).mean(axis=(1, 2)) * 0.5
+            for r in prep.prepare_samples(raw, config, SEED).collect()}
+    got = {r.sample_id: r for r in prep.encode_samples(raw, config, SEED, encoder, 0.5).collect()}
+    assert set(got) == set(want)
+    for i, r in got.items():
+        assert list(r.latent.shape) == [3, 1, 1] and np.allclose(r.latent["values"], want[i], atol=1e-5)
+
+
 def test_packed_samples_are_prepared_with_a_callers_decoder(spark, tmp_path):
     from pixelmill.plans.shards import convert_to_shards
 
@@ -158,5 +188,5 @@ def test_packed_samples_are_prepared_with_a_callers_decoder(spark, tmp_path):
     for r in out:
         want, _, _ = _expected_tensor(img, (16, 16), flips[r.sample_id])
         assert r.image.shape == [3, 16, 16] and np.abs(np.asarray(r.image.values).reshape(3, 16, 16) - want).max() <= 0.02
-    bad = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    bad = prep.read_rejected(spark, f"{tmp_path}/samples", config).collect()
     assert {r.sample_id: r.reason for r in bad} == {3: "bad_image", 4: "null_image"}
