@@ -1,7 +1,7 @@
 """Main text of web pages, by boosted trees over the elements and a decision over the whole tree.
 
 Every block element is described by its name, the words in its class, id and role, its depth, the text,
-links and elements below it, and how it compares with its siblings. Trees give the odds that it holds main
+links and elements below it, how it compares with its siblings, and what the elements around it are called. Trees give the odds that it holds main
 text. The page is then decided as a whole: of all choices in which a kept element has kept ancestors, the
 most probable one is taken, so an article is never kept out of a dropped frame, nor a menu within an article
 dropped only in part.
@@ -34,9 +34,14 @@ CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 SCOPES = frozenset("ul ol dl table body html".split())
 NAMES = sorted({*MAIN, *(w for _, words in AROUND.values() for w in words.split()), "wrapper", "container", "layout"})
 NAME_AT = {w: i for i, w in enumerate(NAMES)}
+#: What an element's tag or names say about all that it holds: 1 for main text, -1 for something around it.
+SAYS_TAG = {"article": 1, "main": 1, "nav": -1, "footer": -1, "aside": -1, "form": -1, "ins": -1}
+SAYS_NAME = [-1 if any(w in words.split() for _, words in AROUND.values()) else int(w in MAIN) for w in NAMES]
 TAG_AT = {t: i for i, t in enumerate(BLOCKS)}
 LETTERS = re.compile(r"[a-z]+")
 PAGES_AT_ONCE = 128
+#: Features before those of single tags and names.
+FIXED = 13
 
 
 @dataclass
@@ -135,7 +140,7 @@ class PageTree(HTMLParser):
         for i, p in enumerate(parent):
             order[i] = seen[p]
             seen[p] += 1
-        out = np.zeros((n, 10 + len(BLOCKS) + len(NAMES)), dtype=np.float32)
+        out = np.zeros((n, FIXED + len(BLOCKS) + len(NAMES)), dtype=np.float32)
         out[:, 0] = numbers[:, 1]
         out[:, 1] = np.log1p(chars)
         out[:, 2] = numbers[:, 3] / np.maximum(chars, 1)
@@ -147,9 +152,12 @@ class PageTree(HTMLParser):
         out[:, 8] = np.log1p(siblings)
         out[:, 9] = chars * siblings / np.maximum(chars[parent], 1)
         for i, e in enumerate(rows):
-            out[i, 10 + TAG_AT[e.tag]] = 1
+            said = [SAYS_TAG.get(e.tag, 0), *(SAYS_NAME[k] for k in e.names)]
+            out[i, 10] = min(said) or max(said) or out[parent[i], 10]  # of the nearest element that says something
+            out[i, 11:FIXED] = out[parent[i], 11:FIXED] + [1 in said, -1 in said]
+            out[i, FIXED + TAG_AT[e.tag]] = 1
             for k in e.names:
-                out[i, 10 + len(BLOCKS) + k] = 1
+                out[i, FIXED + len(BLOCKS) + k] = 1
         return out
 
     def kept(self, log_odds: np.ndarray) -> list[bool]:

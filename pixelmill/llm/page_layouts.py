@@ -31,6 +31,17 @@ def page(rng: Random) -> str:
         chosen = rng.sample(options.split(), rng.choice([1, 1, 2]))
         return f' {rng.choice(["class", "class", "id"])}="{rng.choice(["-", " ", "_"]).join(chosen)}"'
 
+    def marked(text: str) -> str:
+        """Running text with links and emphasis on some of its words, or all of it."""
+        if rng.random() < 0.5:
+            return text
+        parts = text.split(" ")
+        for _ in range(rng.choice([1, 1, 2, 5])):
+            at, tag = rng.randrange(len(parts)), rng.choice(["a href='/x'", "a href='/x'", "a href='/x'", "em", "b"])
+            end = at + rng.choice([1, 2, 4, len(parts)])
+            parts[at:end] = [f"<{tag}>{' '.join(parts[at:end])}</{tag.split()[0]}>"]
+        return " ".join(parts)
+
     def around(kind: str) -> str:
         tags, options = AROUND[kind]
         tag = rng.choice(tags.split())
@@ -42,14 +53,23 @@ def page(rng: Random) -> str:
             inner = f"<label>{words(1, 4)}</label><input name=q><button>{words(1, 2)}</button>"
         elif kind == "comments":
             inner = f"<h3>{words(1, 3)}</h3>" + "".join(
-                f"<{t}{names('comment reply')}><p>{words(3, 50)}</p></{t}>" for t in rng.choices(["div", "li", "article"], k=rng.randint(1, 5)))
+                f"<{t}{names('comment reply')}><p>{marked(words(3, 50))}</p></{t}>" for t in rng.choices(["div", "li", "article"], k=rng.randint(1, 5)))
         else:
-            inner = rng.choice(["{}", "<p>{}</p>", "<span>{}</span>", "<h4>{}</h4>"]).format(words(2, 25))
+            inner = rng.choice(["{}", "<p>{}</p>", "<span>{}</span>", "<h4>{}</h4>", "<p>{}</p><p>{}</p>"]).format(marked(words(2, 25)), marked(words(2, 15)))
         return f'<{tag}{label} data-main="0">{inner}</{tag}>'
 
-    blocks = [f"<h1>{words(1, 12)}</h1>"] if rng.random() < 0.8 else []
+    def linked(low: int, high: int) -> str:
+        """References or further reading: items that are links, some with more text."""
+        items = "".join(f"<li><a href='/x'>{words(1, 12)}</a>{rng.choice(['', ' ' + words(1, 12)])}</li>" for _ in range(rng.randint(low, high)))
+        return f"<{(t := rng.choice(['ol', 'ul']))}>{items}</{t}>"
+
+    blocks = [f"<h1>{marked(words(1, 12))}</h1>"] if rng.random() < 0.8 else []
+    sizes = rng.choice([[(1, 3), (5, 30), (30, 120), (60, 250)], [(1, 3), (2, 8), (5, 20)]])  # some articles are short
     for _ in range(rng.randint(1, 14)):
-        text = words(*rng.choice([(1, 3), (5, 30), (30, 120), (60, 250)]))
+        text = marked(words(*rng.choice(sizes)))
+        if rng.random() < 0.12:
+            caption = rng.choice(["<figcaption>{}</figcaption>", "<figcaption><p>{}</p></figcaption>"]).format(marked(words(2, 25)))
+            blocks.append(rng.choice([f"<figure><img src='/x'>{caption}</figure>", f"<h2>{words(1, 3)}</h2>{linked(1, 9)}", linked(2, 5)]))
         blocks.append(rng.choices([f"<p>{text}</p>", f"<p><b>{words(1, 9)}<br><p>{text}</p>", f"<h2>{words(1, 6)}</h2>", f"<div>{text}</div>",
                                    f"<ul><li>{text}</li><li>{words(1, 20)}</li></ul>", f"<blockquote><p>{text}</p></blockquote>",
                                    f"<table><tr><td>{words(1, 4)}</td><td>{words(1, 4)}</td></tr></table>", f"<pre>{text}</pre>"],
