@@ -11,6 +11,7 @@ one sequence, which a document contains as a whole or not at all.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import defaultdict
 from functools import lru_cache, reduce
 
@@ -44,9 +45,10 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def letter_kinds() -> np.ndarray:
-    """For every code point: 1 for letters and digits, 2 for those that are words of their own, else 0."""
+    """For every code point: 1 for letters and digits, 2 for those that are words of their own, 3 for marks on letters, else 0."""
     points = np.arange(0x110000, dtype=np.uint32)
     kinds = np.char.isalnum(points.view("U1")).astype(np.uint8)
+    kinds[[i for i in np.flatnonzero(kinds == 0).tolist() if unicodedata.category(chr(i))[0] == "M" and not UNSPACED.match(chr(i))]] = 3
     kinds[[i for i in np.flatnonzero(kinds).tolist() if UNSPACED.match(chr(i))]] = 2
     return kinds
 
@@ -54,14 +56,16 @@ def letter_kinds() -> np.ndarray:
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, text_of)``: hashes of the words of all texts, and the position of each word's text.
 
-    Words are runs of letters and digits in lower case; in scripts without blanks every letter is one.
+    Words are runs of letters and digits with their marks, in lower case; in scripts without blanks every letter is one.
     The hash of a word is a polynomial over its letters, from differences of running sums.
     """
     data = np.frombuffer("\0".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
     kinds = np.concatenate([[0], letter_kinds()[data], [0]])
-    run, alone = kinds == 1, kinds[1:-1] == 2
+    run, alone = (kinds == 1) | (kinds == 3), kinds[1:-1] == 2
     begin = np.flatnonzero(run[1:-1] & ~run[:-2] | alone)
     end = np.flatnonzero(run[1:-1] & ~run[2:] | alone) + 1
+    lettered = kinds[1:-1][begin] != 3  # a mark without a letter is no word
+    begin, end = begin[lettered], end[lettered]
     up, down = powers(len(data) + 1)
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)])
     hashes = mixed((sums[end] - sums[begin]) * down[begin])
@@ -95,7 +99,7 @@ def text_slices(texts: pa.Array):
 class ItemIndex:
     """MinHash sketches of items, partitioned by size, with their exact shingle sets."""
 
-    def __init__(self, items: list[tuple[int, str]], words: int, share: float):
+    def __init__(self, items: list[tuple[int, str]], words: int, share: float, least_words: int = 1):
         every, text_of = word_hashes([text.replace("\0", " ") for _, text in items])
         lengths = np.bincount(text_of, minlength=len(items))
         hashes, owner = shingles(every, text_of, words)
@@ -106,7 +110,7 @@ class ItemIndex:
         for n in range(1, words):
             sequences = defaultdict(list)
             for h, k in zip(*(x.tolist() for x in shingles(every, text_of, n))):
-                if lengths[k] == n:
+                if lengths[k] == n >= least_words:
                     sequences[h].append(items[k][0])
             if sequences:
                 order = sorted(sequences)
@@ -114,7 +118,7 @@ class ItemIndex:
         partitions = defaultdict(list)
         for k, (item, _) in enumerate(items):
             own = np.unique(hashes[starts[k]:starts[k + 1]])  # sorted: the minimum hashes come first
-            if len(own):
+            if len(own) and lengths[k] >= least_words:
                 partitions[len(own).bit_length()].append(len(self.ids))
                 self.ids.append(item)
                 self.sets.append(own)
@@ -163,12 +167,12 @@ class ItemIndex:
 MATCHES = "array<struct<item_id: long, shared: int, size: int>>"
 
 
-def contained_items(text_column, items: list[tuple[int, str]], words: int = 5, share: float = 0.8):
+def contained_items(text_column, items: list[tuple[int, str]], words: int = 5, share: float = 0.8, least_words: int = 1):
     """Column of the items that a text contains: ``array<struct<item_id, shared, size>>``."""
     @F.arrow_udf(MATCHES)
     def run(texts: pa.Array) -> pa.Array:
         if "index" not in state:
-            state["index"] = ItemIndex(sent.value, words, share)
+            state["index"] = ItemIndex(sent.value, words, share, least_words)
         found = [[] for _ in range(len(texts))]
         for first, rows in text_slices(texts):
             for text, item, shared, size in state["index"].matches(rows, words):
@@ -194,14 +198,15 @@ def item_blocks(benchmark: DataFrame, id_column: str, text_column: str, block_by
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", text_column: str = "text",
                item_id: str = "item_id", item_text: str = "text", words: int = 5, share: float = 0.8,
-               block_bytes: int = 32 << 20) -> DataFrame:
+               block_bytes: int = 32 << 20, least_words: int = 1) -> DataFrame:
     """``docs`` with a column ``name``: the items whose shingles the text contains to ``share`` or more.
 
     An existing column of that name is replaced; all others stay. The items are sent to the workers
-    in blocks of ``block_bytes``, so a benchmark of any size can be used. An item
-    shorter than a shingle counts as one and is found as a whole sequence of words. Items without a word,
+    in blocks of ``block_bytes`` and held there together, about ten times the size of their text, so a benchmark
+    should be far smaller than a worker's memory. An item shorter than a shingle counts as one and is found as a
+    whole sequence of words. Items of fewer than ``least_words`` words, or of none,
     null texts and empty tables match nothing.
     """
-    found = [contained_items(F.col(text_column), block, words, share)
+    found = [contained_items(F.col(text_column), block, words, share, least_words)
              for block in item_blocks(benchmark, item_id, item_text, block_bytes)]
     return docs.withColumn(name, reduce(F.concat, found))

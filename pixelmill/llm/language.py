@@ -125,10 +125,13 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", lang_column:
         return LanguageFilters([], np.zeros(1 << SLOT_BITS, dtype=np.uint8))
     rate = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, sample / counts[k]))))
     drawn = F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1 << 30)) < rate[F.col("lang")] * (1 << 30)
-    found = rows.where(drawn).select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
-    found = found.groupBy("gram").pivot("lang", languages).agg(F.sum("n")).na.fill(0)
-    found = found.where(F.greatest(*(F.col(f"`{k}`") for k in languages), F.lit(0)) > 1).toArrow()
-    counted = np.stack([found.column(k).to_numpy() for k in languages], axis=1).astype(float)
+    # From here on a language is its place in the list, as its name may hold any sign.
+    places = [str(k) for k in range(len(languages))]
+    place = F.create_map(*(F.lit(x) for pair in zip(languages, places) for x in pair))
+    found = rows.where(drawn).select(place[F.col("lang")].alias("lang"), "text").mapInArrow(_count_grams, "lang string, gram long, n long")
+    found = found.groupBy("gram").pivot("lang", places).agg(F.sum("n")).na.fill(0)
+    found = found.where(F.greatest(*(F.col(f"`{k}`") for k in places), F.lit(0)) > 1).toArrow()
+    counted = np.stack([found.column(k).to_numpy() for k in places], axis=1).astype(float)
     often = counted / np.maximum(counted.sum(axis=0), 1)
     held = often >= np.maximum(LEAST_SHARE * often.max(axis=1, keepdims=True, initial=0), 1e-300)
     kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and checks of column names."""
+"""Intermediate tables in the shared folder, and names for helper columns."""
 
 from __future__ import annotations
 
@@ -16,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``df`` has, in any case of letters."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

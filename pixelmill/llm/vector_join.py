@@ -25,6 +25,9 @@ from .tables import stored
 BLOCK = 2048
 HOME, SAME_CELL, VISITOR = 0, 1, 2
 
+#: Pivots that every vector is compared with.
+MOST_PIVOTS = 4096
+
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """A column of equally long lists as a matrix of unit rows in double precision."""
@@ -107,24 +110,29 @@ def _join_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
 
 
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                    least_cosine: float = 0.95, pivots: int = 16, pivot_sample: int = 2000) -> DataFrame:
+                    least_cosine: float = 0.95, pivots: int | None = None, pivot_sample: int = 2000) -> DataFrame:
     """``(id, n_links, component_id)`` for every row of ``vectors``.
 
     ``n_links`` counts the other rows with a cosine of ``least_cosine`` or more; ``component_id`` is the
     smallest id reachable by links. Null and zero vectors and those with null or non-finite parts link
-    with nothing. Shorter vectors count as padded with zeros. Pivots are chosen from about
-    ``pivot_sample`` rows; they change the work, never the result. Other columns are ignored.
+    with nothing. Shorter vectors count as padded with zeros. Rows that share an id are rows of their own, and
+    null ids are no component's smallest unless it has no other. ``pivots`` grow with the number of vectors
+    unless given, and are chosen from about ``pivot_sample`` rows or four for each; they change the work, never
+    the result. Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
     sound = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     size = rows.agg(F.max(F.size("v"))).first()[0] or 0
-    # Equal vectors are joined once, under their smallest id and with their number.
+    # Equal vectors are joined once, under the smallest number of their rows and with their count.
     keyed = rows.where(sound).withColumn("v", F.concat("v", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("v"))))
-    keyed = stored(keyed.withColumn("key", F.sha2(F.array_join(F.col("v").cast("array<string>"), ","), 256)), "vectors")
-    groups = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("v").alias("v"))
+    keyed = stored(keyed.withColumns({"key": F.sha2(F.array_join(F.col("v").cast("array<string>"), ","), 256),
+                                      "row": F.monotonically_increasing_id()}), "vectors")
+    groups = keyed.groupBy("key").agg(F.min("row").alias("first_id"), F.min("id").alias("least_id"), F.count("*").alias("copies"), F.any_value("v").alias("v"))
     groups = stored(groups, "distinct-vectors")
     total = groups.count()
+    pivots = pivots or min(MOST_PIVOTS, max(16, total // (2 * BLOCK)))
+    pivot_sample = max(pivot_sample, 4 * pivots)
     sample = groups.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < min(1.0, pivot_sample / max(1, total)) * (1 << 30))
     drawn = sample.select("key", "v").toArrow().sort_by("key").column("v").combine_chunks()
     if not len(drawn):
@@ -160,10 +168,10 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
 
     counts = found.groupBy("id").agg(F.sum("n").alias("n")).withColumnRenamed("id", "first_id")
     parts = connected_components(found.where("id <> other").select(F.col("id").alias("a"), F.col("other").alias("b")))
-    named = groups.select("key", "first_id", "copies").join(counts, "first_id", "left").join(
-        parts.withColumnRenamed("node", "first_id"), "first_id", "left")
-    named = named.select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                         F.coalesce("component", "first_id").alias("component_id"))
+    named = groups.select("key", "first_id", "least_id", "copies").join(counts, "first_id", "left").join(
+        parts.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn("component", F.coalesce("component", "first_id"))
+    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = named.join(names, "component").select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
     linked = keyed.select("id", "key").join(named, "key").select("id", "n_links", "component_id")
     alone = rows.where(~F.coalesce(sound, F.lit(False))).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.union(alone).withColumnRenamed("id", id_column)
