@@ -3,6 +3,7 @@
 ``STAGES`` lists the stages in order. Each takes ``(spark, docs, data_dir)`` and returns a DataFrame;
 all but the last return the columns of ``docs``. ``run`` applies them to the document table and stores
 every result in the shared checkpoint folder, so that a lost executor never costs a finished stage.
+Further columns of ``docs``, whatever their names, pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -11,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelmill.llm import bpe, decontaminate, language, secret_scan, simhash
-from pixelmill.llm.tables import stored
+from pixelmill.llm.tables import stored, unused
 from pixelmill.session import ship_package, table
 
 #: Least share of n-grams known in the best language; text in any learned language lies far above it.
 LEAST_LANGUAGE_SCORE = 0.1
+#: Benchmark items of fewer words are common phrases, which documents hold by chance.
+LEAST_ITEM_WORDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or in no language that the labelled documents teach."""
     ship_package(spark)
     filters = language.learn_languages(docs)
-    found = docs.withColumn("_language", language.predict_language(F.col("text"), filters))
-    kept = (F.col("_language.lang") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
+    name = unused(docs, "language")
+    found = docs.withColumn(name, language.predict_language(F.col("text"), filters))
+    kept = (F.col(name)["lang"] != language.UNKNOWN) & (F.col(name)["score"] >= LEAST_LANGUAGE_SCORE)
     return found.where(kept).select(*docs.columns)
 
 
@@ -31,18 +35,20 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
     """Keep one row of each group of near-duplicates: one with the smallest id, or any if all ids are null."""
     ship_package(spark)
     # Ids may repeat or be null. The rows' own numbers are stored, as they could change when computed again.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")  # null ids come last
-    groups = simhash.near_duplicates(rows.withColumn("_key", key), "_key")
-    dropped = groups.where("_key._row <> component_id._row").select("_key._row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    row = unused(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))  # null ids come last
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), "key")
+    dropped = groups.where("key.row <> component_id.row").select(F.col("key.row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark of ``LEAST_ITEM_WORDS`` words or more."""
     ship_package(spark)
-    found = decontaminate.with_leaks(docs, table(spark, data_dir, "benchmark"), "_leaks")
-    return found.where(F.size("_leaks") == 0).select(*docs.columns)
+    name = unused(docs, "leaks")
+    found = decontaminate.with_leaks(docs, table(spark, data_dir, "benchmark"), name, least_words=LEAST_ITEM_WORDS)
+    return found.where(F.size(name) == 0).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
