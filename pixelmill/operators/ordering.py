@@ -14,6 +14,7 @@ Range keys must be monotone in the sort order:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,9 @@ from pixelmill.functions.rng import hash48
 
 DEFAULT_RANGE_BITS = 10
 
+# rows that one task numbers
+RANGE_ROWS = 1_000_000
+
 _RANGE = "_pm_range"
 _START = "_pm_start"
 _TOTAL = "_pm_total"
@@ -43,15 +47,27 @@ def quantile_range(df: DataFrame, column: str, n_ranges: int = 64, rel_error: fl
     """Ordered ranges of a numeric column, cut at approximate quantiles frozen as literals.
 
     One pass over the column computes at most ``n_ranges - 1`` bounds, which go back to the driver
-    as numbers (bounded by ``n_ranges``, not by the data).
+    as numbers (bounded by ``n_ranges``, not by the data). Many bounds are compared in two steps: first with
+    every k-th of them, then with those in between.
     """
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(df.approxQuantile(column, probs, rel_error))) if n_ranges > 1 else []
+    bounds = sorted(set(df.approxQuantile(column, probs, min(rel_error, 0.25 / n_ranges)))) if n_ranges > 1 else []
     c = F.col(column)
-    expr = F.lit(0)
-    for b in bounds:
-        expr = expr + F.when(c >= F.lit(b), 1).otherwise(0)
-    return expr
+    if len(bounds) < 64:
+        expr = F.lit(0)
+        for b in bounds:
+            expr = expr + F.when(c >= F.lit(b), 1).otherwise(0)
+        return expr
+    size = math.isqrt(len(bounds))
+    blocks = [bounds[i:i + size] for i in range(0, len(bounds), size)]
+    reached = F.size(F.filter(F.lit([b[0] for b in blocks]), lambda b: c >= b))
+    within = F.element_at(F.array(*map(F.lit, blocks)), F.greatest(reached, F.lit(1)))
+    return F.coalesce(F.greatest(reached - 1, F.lit(0)) * size + F.size(F.filter(within, lambda b: c >= b)), F.lit(0))
+
+
+def ranges_for(df: DataFrame) -> int:
+    """So many ranges that each holds about ``RANGE_ROWS`` rows of a stored table, 64 at least."""
+    return max(64, -(-df.count() // RANGE_ROWS))
 
 
 def running_position(
