@@ -32,13 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bit_table import bit_table, in_table
+from .tables import stored
 
 ANCHOR = 40
 #: Bytes of text in a shard.
 SHARD_BITS = 21
 #: An anchor is frequent if it occurs so often in a shard, and so often in all of those shards.
 OFTEN_IN_SHARD, OFTEN = 8, 512
-FREQUENT_BITS, REPEATED_BITS = 22, 26
+FREQUENT_BITS = 22
+#: The table of anchors that occur again has 16 bits for each of them, up to 64 MB; a fuller one lets more text travel.
+MOST_REPEATED_BITS = 29
 #: Suffixes merged at once, if no anchor has more.
 MERGED = 1 << 15
 
@@ -287,7 +290,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     often = texts.mapInArrow(lambda b: _frequent(b, length), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     frequent = spark.sparkContext.broadcast(bit_table(often.where(F.col("n") >= OFTEN).select("gram"), FREQUENT_BITS))
     counts = texts.mapInArrow(lambda b: _anchors(b, length, frequent), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    repeated = spark.sparkContext.broadcast(bit_table(counts.where("n > 1").select("gram"), REPEATED_BITS))
+    again = stored(counts.where("n > 1").select("gram"), "repeated-anchors")
+    bits = min(MOST_REPEATED_BITS, max(16, (16 * again.count()).bit_length()))
+    repeated = spark.sparkContext.broadcast(bit_table(again, bits))
     contexts = texts.mapInArrow(lambda b: _contexts(b, length, frequent, repeated), _CONTEXTS)
     merged = contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         lambda b: _merged(b, length), "doc long, size long, start long, end long")
