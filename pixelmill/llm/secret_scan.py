@@ -7,8 +7,9 @@ follow each other in words and how often words, numbers and signs take turns. Th
 against uniform, independent letters: by the counts of letters (chi-squared), by the number of runs above
 and below the middle of the alphabet, and by the correlation of each letter with the next. A part rejected
 by this battery is ordinary. For the others, the ratio of the two likelihoods grows with every letter and
-bounds the chance of ordinary text; these chances pass a Benjamini-Hochberg step over all parts of the
-text, which bounds the share of false finds.
+bounds the chance of ordinary text. These chances pass a weighted Benjamini-Hochberg step over all parts of
+the text, which bounds the share of false finds: the weight of a part is its p-value in the battery, so that the
+less random a part looks, the more evidence it needs.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ DIGITS, UPPER, LOWER, SIGNS = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcde
 #: No alphabet of digits alone: numbers are ordinary.
 ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", LOWER + "234567", DIGITS + LOWER, DIGITS + UPPER,
              DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
-BATTERY_LEVEL = 0.001
+#: A string is ordinary if random letters would look as uneven or as dependent as its own less often than this.
+BATTERY_LEVEL = 0.005
 #: How rare each letter a-z is after a-z and, in the last row, at the start of a word: ``-log2`` of its share
 #: among 28,699 English words and names, as a hex digit.
 LETTER_PAIRS = """
@@ -93,10 +95,11 @@ def battery(text: str, alphabet: str) -> float:
 
 
 def random_parts(run: str, least: float) -> tuple[int, list[tuple[float, int, int]]]:
-    """How many parts of ``run`` begin at its start or after a sign, and ``(-evidence, start, end)`` of
+    """How many parts of ``run`` begin at its start or after a sign, and ``(-weighted evidence, start, end)`` of
     the parts with the most evidence, ``least`` or more, that pass the battery.
 
-    The evidence is the log ratio of the likelihoods as random letters and as ordinary text.
+    The evidence is the log ratio of the likelihoods as random letters and as ordinary text, and its weight
+    the p-value of the battery.
     """
     codes = CODES[np.frombuffer(run.encode("ascii"), dtype=np.uint8)]
     signs = codes >= 62
@@ -115,8 +118,9 @@ def random_parts(run: str, least: float) -> tuple[int, list[tuple[float, int, in
         if evidence[k, at] < least:
             continue
         start, end = a + int(before[k, :at + 1].argmin()), a + LEAST + int(at)
-        if battery(run[start:end], ALPHABETS[k]) >= BATTERY_LEVEL:
-            found.append((-float(evidence[k, at]), start, end))
+        plausible = battery(run[start:end], ALPHABETS[k])
+        if plausible >= BATTERY_LEVEL:
+            found.append((-float(evidence[k, at]) - math.log(plausible), start, end))
         rest += [(a, start), (end, b)]
     return int(starts[:-1].sum()), found
 
