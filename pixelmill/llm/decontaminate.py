@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import stored, unused
+
 #: Letters of scripts that write words without blanks between them.
 UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -186,27 +188,31 @@ def contained_items(text_column, items: list[tuple[int, str]], words: int = 5, s
     return run.asNondeterministic()(text_column)
 
 
-def item_blocks(benchmark: DataFrame, id_column: str, text_column: str, block_bytes: int) -> list[list[tuple[int, str]]]:
-    """The items in blocks of about ``block_bytes`` of text; rows without id or text are left out."""
-    items = benchmark.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna().distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(1, -(-total // block_bytes))
-    blocks = ([(r.id, r.text) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == k).collect()]
-              for k in range(n))
-    return [b for b in blocks if b] or [[]]
-
-
 def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", text_column: str = "text",
                item_id: str = "item_id", item_text: str = "text", words: int = 5, share: float = 0.8,
                block_bytes: int = 32 << 20, least_words: int = 1) -> DataFrame:
     """``docs`` with a column ``name``: the items whose shingles the text contains to ``share`` or more.
 
-    An existing column of that name is replaced; all others stay. The items are sent to the workers
-    in blocks of ``block_bytes`` and held there together, about ten times the size of their text, so a benchmark
-    should be far smaller than a worker's memory. An item shorter than a shingle counts as one and is found as a
-    whole sequence of words. Items of fewer than ``least_words`` words, or of none,
-    null texts and empty tables match nothing.
+    An existing column of that name is replaced; all others stay. The items are sent to the workers in blocks of
+    about ``block_bytes`` of text, which take ten times that much memory. A benchmark of one block is searched for in
+    the pass over ``docs`` that the caller makes. A larger one takes a pass for each block, so that a worker never
+    holds more than one; their finds are stored and joined to the documents. An item shorter than a shingle counts
+    as one and is found as a whole sequence of words. Items of fewer than ``least_words`` words, or of none, null
+    texts and empty tables match nothing.
     """
-    found = [contained_items(F.col(text_column), block, words, share, least_words)
-             for block in item_blocks(benchmark, item_id, item_text, block_bytes)]
-    return docs.withColumn(name, reduce(F.concat, found))
+    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).dropna().distinct()
+    n = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
+
+    def found_in(block: int) -> F.Column:
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == block).collect()
+        return contained_items(F.col(text_column), [(r.id, r.text) for r in rows], words, share, least_words)
+
+    if n == 1:
+        return docs.withColumn(name, found_in(0))
+    row = unused(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    finds = [stored(rows.select(row, found_in(k).alias("found")).where(F.size("found") > 0), "benchmark-finds") for k in range(n)]
+    leaks = reduce(DataFrame.union, finds).groupBy(row).agg(F.flatten(F.collect_list("found")).alias("found"))
+    found = rows.drop(name).join(leaks.withColumnRenamed("found", name), row, "left")
+    columns = docs.columns if len(docs.drop(name).columns) < len(docs.columns) else [*docs.columns, name]
+    return found.withColumn(name, F.coalesce(name, F.array().cast(MATCHES))).select(*columns)
