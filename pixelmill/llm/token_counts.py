@@ -82,6 +82,7 @@ class PrefixCounter:
                 text = plain(token)
                 body, kind = (text[:-1], self.closing) if text[-1] == "Ā" else (text, self.inner)
                 kind.add_word(body, body)
+        self.longest_token = max(len(token) for kind in (self.inner, self.closing) for token in kind)
         self.inner.make_automaton()
         self.closing.make_automaton()
         self.fits: dict[tuple[str, str], bool] = {}
@@ -100,23 +101,28 @@ class PrefixCounter:
             self.fits[left, right] = known
         return known
 
-    def word_prefixes(self, word: bytes, every: bool = True) -> list[int]:
-        """Token counts of the word's first 1, 2, ... bytes, each taken as a whole word.
-
-        Without ``every`` only that of the full word, at the end of the list.
-        """
-        text = word.decode("latin-1")
-        n = len(text)
-        last, inside = [""] * (n + 1), [0] * (n + 1)
-        matches: list[list[str]] = [[] for _ in range(n + 1)]
+    def open_prefixes(self, text: str, n: int) -> tuple[list[str], list[int]]:
+        """The last token and the number of tokens of the first 0, 1, ... ``n`` bytes of a word that goes on."""
+        last, inside = [""] * (len(text) + 1), [0] * (len(text) + 1)
+        matches: list[list[str]] = [[] for _ in range(len(text) + 1)]
         for end, token in self.inner.iter(text):
             matches[end + 1].append(token)
-        for end in range(1, n if not every else n + 1):
+        for end in range(1, n + 1):
             for token in matches[end]:
                 start = end - len(token)
                 if not start or self.compatible(last[start], token):
                     last[end], inside[end] = token, inside[start] + 1
                     break
+        return last, inside
+
+    def word_prefixes(self, word: bytes, every: bool = True) -> list[int]:
+        """Token counts of the word's first 1, 2, ... bytes, each taken as a whole word.
+
+        Without ``every`` only that of the full word, at the end of the list.
+        """
+        text = word.decode("latin-1")
+        n = len(text)
+        last, inside = self.open_prefixes(text, n if every else n - 1)
         closed = [0] * n
         for end, token in self.closing.iter(text):
             end += 1
@@ -170,6 +176,18 @@ class PrefixCounter:
         ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in word])
         return [0, *(counts[end - 1] for end in ends)]
 
+    def least(self, word: str) -> list[int]:
+        """Fewest tokens that any text can have that starts with the word's first 0, 1, 2, ... letters.
+
+        The token across the end of these letters starts at most its own length before it, so what lies before
+        that place has all its tokens.
+        """
+        text = word.encode("utf-8", "surrogatepass").decode("latin-1")
+        inside = self.open_prefixes(text, len(text))[1]
+        ends = np.cumsum([0, *(len(c.encode("utf-8", "surrogatepass")) for c in word)])
+        padded = np.concatenate([np.zeros(self.longest_token, dtype=np.int64), inside])
+        return np.lib.stride_tricks.sliding_window_view(padded, self.longest_token + 1).min(axis=1)[ends].tolist()
+
     def longest(self, text: str, budget: int) -> int:
         """Code points of the longest prefix within ``budget`` tokens, for a text without special strings."""
         plain, words, total = normal(text), [], 0
@@ -180,7 +198,7 @@ class PrefixCounter:
                 break
         else:
             return len(text)
-        at, last, counts = places(text), m.end(), None
+        at, last, counts, least = places(text), m.end(), None, None
         whole = next(i for i, place in enumerate(at) if place is not None and place >= last)
         for i in range(whole, 0, -1):  # a longer prefix of a word may have fewer tokens, so the longest come first
             known = i
@@ -188,9 +206,13 @@ class PrefixCounter:
                 known -= 1
             while len(words) > 1 and words[-1][0] >= at[known]:
                 words.pop()
-                counts = None
+                counts = least = None
             start, word, before = words[-1]
             if known < i:
+                if word[0] != "'":  # letters after an apostrophe may change where the word ends
+                    least = least or self.least(word)
+                    if before + least[max(0, min(at[known] - start, len(word)))] > budget:
+                        continue
                 used = before + sum(map(self.word, WORDS.findall(plain[start:at[known]] + normal(text[known:i]))))
             else:
                 counts = counts or self.letters(word)
