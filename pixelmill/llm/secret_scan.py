@@ -2,11 +2,12 @@
 
 Keys and tokens are drawn at random, words and names are not. Long runs without blanks are searched for
 the part, between joining signs such as ``/``, that is most likely drawn from one alphabet (hex, base 32,
-base 36, base 62, base 64) rather than written as ordinary text. Ordinary text is described by how letters
-follow each other in words and how often words, numbers and signs take turns. The part is then tested
-against uniform, independent letters: by the counts of letters (chi-squared), by the number of runs above
-and below the middle of the alphabet, and by the correlation of each letter with the next. A part rejected
-by this battery is ordinary. For the others, the ratio of the two likelihoods grows with every letter and
+base 36, base 62, base 64) rather than written as ordinary text. The part is then tested against uniform,
+independent letters: by the counts of letters (chi-squared), by the number of runs above and below the middle
+of the alphabet, and by the correlation of each letter with the next. A part rejected by this battery is ordinary.
+
+The same three properties tell how ordinary text looks: some letters are frequent, words, numbers and signs come
+in long runs, and a letter depends on the one before it. The ratio of the two likelihoods grows with every letter and
 bounds the chance of ordinary text. These chances pass a weighted Benjamini-Hochberg step over all parts of
 the text, which bounds the share of false finds: the weight of a part is its p-value in the battery, so that the
 less random a part looks, the more evidence it needs.
@@ -38,30 +39,47 @@ ALPHABETS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", LOWER + "23
              DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_"]
 #: A string is ordinary if random letters would look as uneven or as dependent as its own less often than this.
 BATTERY_LEVEL = 0.005
-#: How rare each letter a-z is after a-z and, in the last row, at the start of a word: ``-log2`` of its share
-#: among 28,699 English words and names, as a hex digit.
-LETTER_PAIRS = """
-8545875759634395a343666957 35783cb739e3993af3573baf6b 396939a34f45992a94645caf6b 3875276729a56738c448477c5b
-475356686a8453768234766668 396b338c2ad49b3af4644e9a6f 378829533ba58549f3464c9f6b 27982aa73c96673aa5644b7f5c
-4645465aaa745246a54485a8a7 2b8a2ba94979a828f7792bcd9d 378727952a858547f6375b7f5f 378527893c737937f955579d4b
-256a28b93cc84734f8595b9f6b 4843362848678549a933679a78 6655865869644245d344455879 39883a944c948a34f3555fac7c
-579978996ea7987a888708bcac 376527683a665537a544578c5b 474738933c6566448842496c7f 386928942cc67839d444597b58
-5555465959744385b33499b898 3ac91b9a2fb89a4bf8797beb7f 277727843b768438f547ad767b 484936a52eb76752877358856d
-3655367749844445f535686a68 278828863f857848f787599d53 44445555566545548434665a88""".split()
+#: Percentage of each letter in English text.
+LETTER_SHARES = {"a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.1, "k": 0.8, "l": 4.0,
+                 "m": 2.4, "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.1, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 1.0, "w": 2.4, "x": 0.1,
+                 "y": 2.0, "z": 0.1}
+#: Percentage of each letter among the first letters of English words.
+FIRST_SHARES = {"a": 11.7, "b": 4.4, "c": 5.2, "d": 3.2, "e": 2.8, "f": 4.0, "g": 1.6, "h": 4.2, "i": 7.3, "j": 0.5, "k": 0.9, "l": 2.4,
+                "m": 3.8, "n": 2.3, "o": 7.6, "p": 4.3, "q": 0.2, "r": 2.8, "s": 6.7, "t": 16.0, "u": 1.2, "v": 0.8, "w": 5.5, "x": 0.1,
+                "y": 0.8, "z": 0.1}
+#: Percentage of each of the 50 most frequent pairs among the letter pairs within English words.
+PAIR_SHARES = {"th": 3.56, "he": 3.07, "in": 2.43, "er": 2.05, "an": 1.99, "re": 1.85, "on": 1.76, "at": 1.49, "en": 1.45, "nd": 1.35,
+               "ti": 1.34, "es": 1.34, "or": 1.28, "te": 1.20, "of": 1.17, "ed": 1.17, "is": 1.13, "it": 1.12, "al": 1.09, "ar": 1.07,
+               "st": 1.05, "to": 1.04, "nt": 1.04, "ng": 0.95, "se": 0.93, "ha": 0.93, "as": 0.87, "ou": 0.87, "io": 0.83, "le": 0.83,
+               "ve": 0.83, "co": 0.79, "me": 0.79, "de": 0.76, "hi": 0.76, "ri": 0.73, "ro": 0.73, "ic": 0.70, "ne": 0.69, "ea": 0.69,
+               "ra": 0.69, "ce": 0.65, "li": 0.62, "ch": 0.60, "ll": 0.58, "be": 0.58, "ma": 0.57, "si": 0.55, "om": 0.55, "ur": 0.54}
+VOWELS = "aeiouy"
+#: Chance that a vowel comes next within a word, after a consonant and after a vowel.
+AFTER_CONSONANT, AFTER_VOWEL = 0.6, 0.15
+#: Least chance that a letter is followed by one with which it forms no frequent pair.
+LEAST_OTHERS = 0.2
 #: Chances that a lower-case letter, an upper-case letter, a digit or a sign comes next, after each of these.
-NEXT_KIND = np.array([[0.8, 0.05, 0.05, 0.1], [0.45, 0.4, 0.05, 0.1], [0.07, 0.07, 0.76, 0.1], [0.55, 0.2, 0.2, 0.05]])
+NEXT_KIND = np.array([[0.84, 0.03, 0.03, 0.1], [0.45, 0.4, 0.05, 0.1], [0.07, 0.07, 0.76, 0.1], [0.55, 0.2, 0.2, 0.05]])
 CODES = np.full(128, 255, dtype=np.uint8)
 CODES[[ord(c) for c in LOWER + UPPER + DIGITS + SIGNS]] = np.arange(66)
 
 
 def ordinary_text() -> np.ndarray:
     """``[a, b]``: log probability that ``b`` follows ``a`` in ordinary text, by codes; a run starts as after a sign."""
-    pairs = 0.5 ** np.array([[int(x, 16) for x in row] for row in LETTER_PAIRS])
-    pairs /= pairs.sum(axis=1, keepdims=True)
+    share = np.array([LETTER_SHARES[c] for c in LOWER])
+    vowel = np.array([c in VOWELS for c in LOWER])
+    share /= np.where(vowel, share[vowel].sum(), share[~vowel].sum())
+    within = np.array([np.where(vowel, p, 1 - p) * share for p in (AFTER_CONSONANT, AFTER_VOWEL)])[vowel.astype(int)]
+    first = np.array([FIRST_SHARES[c] for c in LOWER]) / sum(FIRST_SHARES.values())
+    for a, c in enumerate(LOWER):  # frequent pairs have their own share, the others what is left
+        pairs = np.array([PAIR_SHARES.get(c + d, 0) for d in LOWER]) / LETTER_SHARES[c]
+        others = np.where(pairs > 0, 0, within[a])
+        within[a] = pairs + others / others.sum() * max(1 - pairs.sum(), LEAST_OTHERS)
+        within[a] /= within[a].sum()
     kind = np.repeat(np.arange(4), [26, 26, 10, 4])
     out = NEXT_KIND[kind[:, None], kind[None, :]]
     for a, b in product(range(4), range(2)):  # a word goes on, or a new one starts
-        out[np.ix_(kind == a, kind == b)] *= pairs[:26] if (a, b) in ((0, 0), (1, 0), (1, 1)) else pairs[26]
+        out[np.ix_(kind == a, kind == b)] *= within if (a, b) in ((0, 0), (1, 0), (1, 1)) else first
     out[:, kind == 2] /= 10
     out[:, kind == 3] /= 4
     return np.log(out)
