@@ -47,3 +47,17 @@ def test_only_an_empty_staging_folder_is_removed(spark, tmp_path):
     (staging / "left").unlink()
     remove_staging(str(tmp_path))
     assert not staging.exists()
+
+
+def test_wide_rows_leave_the_writer_before_they_fill_memory(spark, tmp_path):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from pixelmill.session import bounded_arrow_batches
+
+    bounded_arrow_batches(spark)
+    rows = spark.range(0, 60, 1, 1).select("id", F.randstr(F.lit(1_000_000), F.lit(7)).alias("pixels"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    found = pq.read_metadata(next((tmp_path / "rows").glob("*.parquet")))
+    assert found.num_rows == 60
+    assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 24 << 20
