@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRS_KEPT = 1 << 20
 PIECES_KEPT = 450_000
+# the same for this module's own encoder, whose workers share an executor with those that decode
+FITS_KEPT = 1 << 18
+WORDS_KEPT = 150_000
 #: A blank before a character that no split pattern takes for white space: a safe place to cut.
 CUT = re.compile(r" (?=[^\s\x1c-\x1f\x85])")
 NO_CUT = re.compile(r" (?:[\s\x1c-\x1f\x85]|$)")
@@ -60,14 +63,18 @@ def merged(parts: list, rank: Callable) -> list:
 NO_RANK = 1 << 60
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The rank of each token of a rank file."""
+    lines = (line.split() for line in read_file(path).splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class ByteBpe:
-    """Encoder and decoder for a rank file of byte strings."""
+    """Encoder for a rank file of byte strings."""
 
     def __init__(self, path: str):
-        lines = (line.split() for line in read_file(path).splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(path)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.by_id = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
         for token, rank in self.ranks.items():
             if len(token) > 1:
@@ -83,7 +90,7 @@ class ByteBpe:
             a, b = self.tokens[left], self.tokens[right]
             parts = merged([bytes([x]) for x in a + b], lambda x, y: self.ranks.get(x + y, NO_RANK))
             known = parts == [a, b]
-            if len(self.fits) >= PAIRS_KEPT:
+            if len(self.fits) >= FITS_KEPT:
                 self.fits.clear()
             self.fits[left, right] = known
         return known
@@ -118,8 +125,8 @@ class ByteBpe:
 class ChunkEncoder:
     """Encodes whole texts, remembering a bounded number of the words seen so far."""
 
-    def __init__(self, encode_piece: Callable[[str], list[int]], pattern: str = SPLIT_PATTERN):
-        self.encode_piece = encode_piece
+    def __init__(self, encode_piece: Callable[[str], list[int]], pattern: str = SPLIT_PATTERN, kept: int = PIECES_KEPT):
+        self.encode_piece, self.kept = encode_piece, kept
         self.pieces = regex.compile(pattern).findall
         self.seen: dict[str, bytes] = {}
 
@@ -132,7 +139,7 @@ class ChunkEncoder:
             return b"".join([self.seen.get(x) or self._encoded(x, True) for x in self.pieces(chunk)])
         ids = array("i", self.encode_piece(chunk)).tobytes()
         if len(chunk) <= 64:  # long ones hardly come again
-            if len(self.seen) >= PIECES_KEPT:
+            if len(self.seen) >= self.kept:
                 self.seen.clear()
             self.seen[chunk] = ids
         return ids
@@ -150,9 +157,16 @@ def _bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
+@lru_cache(maxsize=2)
+def tokens_by_id(path: str) -> pa.Array:
+    """All that decoding needs: a worker that only decodes builds no encoder."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str, pattern: str) -> ChunkEncoder:
-    return ChunkEncoder(_bpe(path).encode_piece, pattern)
+    return ChunkEncoder(_bpe(path).encode_piece, pattern, WORDS_KEPT)
 
 
 def int_lists(packed: list[bytes]) -> pa.Array:
@@ -193,7 +207,7 @@ def decode(ids_column, path: str | None = None):
         tokens = ids.flatten()
         sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
         offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, _bpe(path).by_id.take(tokens)), b"")
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens_by_id(path).take(tokens)), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
     return run.asNondeterministic()(ids_column)

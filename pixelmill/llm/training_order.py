@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from pixelmill.session import scratch_path
 from pixelmill.sinks.objects import remove_staging, write_atomic
 
-from .bpe import SPLIT_PATTERN, ChunkEncoder, _bpe, default_ranks
+from .bpe import SPLIT_PATTERN, ChunkEncoder, _bpe, default_ranks, tokens_by_id
 from .tables import stored
 
 ROUNDS = 4
@@ -61,7 +61,7 @@ def _encoder(path: str) -> ChunkEncoder:
 def _sequences(batches: Iterator[pa.RecordBatch], path: str, length: int, width: type, parts: int, ranges: int,
                key: str) -> Iterator[pa.RecordBatch]:
     """``(range, place, sequence, n_tokens, doc_ids, record)``: this task's documents packed into records."""
-    encoder, last = _encoder(path), len(_bpe(path).by_id)
+    encoder, last = _encoder(path), len(tokens_by_id(path))
     end, first, n = np.array([last], dtype=np.int32), TaskContext.get().partitionId() << PLACE_BITS, parts << PLACE_BITS
     rows, done = [], 0
     held, docs, size = [], [], 0  # the record that is being filled
@@ -131,7 +131,7 @@ def write_training_order(docs: DataFrame, root: str | None = None, key: str = "e
     """
     spark, path = docs.sparkSession, path or default_ranks()
     root = root or scratch_path(spark, "training-order")
-    width = np.uint16 if len(_bpe(path).by_id) < 1 << 16 else np.uint32
+    width = np.uint16 if len(tokens_by_id(path)) < 1 << 16 else np.uint32
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     parts = max(1, rows.rdd.getNumPartitions())  # tokens take about the space of the stored texts: as many ranges
     packed = rows.mapInArrow(lambda b: _sequences(b, path, length, width, parts, parts, key),
