@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pixelmill.llm import phrases
@@ -44,3 +47,14 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, least, top):
     found = phrases.collocations(df, least=least, top=top).collect()
     assert sorted(map(tuple, found)) == sorted(plain(rows, least, top))
     assert phrases.collocations(df.limit(0)).isEmpty()
+
+
+def test_a_scan_gives_rows_by_range_of_hashes_not_by_phrase():
+    text = " ".join(f"w{i}" for i in range(5000)).encode()
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], names=["lang", "text"])
+    codes = (b.select(["codes"]) for b in phrases._encode(iter([batch])))
+    nothing = SimpleNamespace(value=np.zeros(1 << 10, np.uint64))
+    rows = pa.Table.from_batches(phrases._scan(codes, nothing, None, 4))
+    assert len(rows) <= 1 << phrases.RANGE_BITS
+    assert sum(len(keys) for keys in rows["keys"].to_pylist()) == 8 * 5000
+    assert sum(np.frombuffer(n, np.int64).sum() for n in rows["n"].to_pylist()) == 5000
