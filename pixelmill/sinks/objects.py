stream_convert_to_shards, shard_index: list shard files instead of scanning their rows

Symptom: every micro-batch scanned the rows of shards written by earlier ones, three times, to count the rows of its new files, so each batch cost more than the last.
Evidence: on 100,000 samples in six micro-batches, tasks read 1,692,976 rows, though each sample arrives once.
Fix: the index lists the shard files, and the task that hashes a file takes its row count from the footer; the listing is no longer joined back to the digests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1179 s, shuffle 2.69 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 9.09 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1978 -> 2139 s, shuffle 16.08 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 90.10 -> 54.38 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1206 -> 1066 s, shuffle 2.69 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 9.09 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -86,6 +86,15 @@ def file_digests(path: str) -> tuple[int, str, str]:
     return size, sha.hexdigest(), xx.hexdigest()
 
 
+def parquet_rows(path: str) -> int:
+    """Number of rows by the file's footer."""
+    import pyarrow.parquet as pq
+
+    fsys, p = filesystem(path)
+    with fsys.open_input_file(p) as f:
+        return pq.read_metadata(f).num_rows
+
+
 def spread_paths(files, column: str = "path"):
     """One partition for each file, up to 10,000: adaptive execution would put a short list of large
     files into one task."""
@@ -93,17 +102,9 @@ def spread_paths(files, column: str = "path"):
 
 
 def digests_of_paths(batches, path_col: str = "path"):
-    """``mapInArrow`` body: size and digests for each path in the batches."""
+    """``mapInArrow`` body: adds ``rows``, ``bytes``, ``sha1`` and ``xxh64`` to the row of each Parquet file."""
+    kinds = {"rows": pa.int64(), "bytes": pa.int64(), "sha1": pa.string(), "xxh64": pa.string()}
     for rb in batches:
-        paths = rb.column(rb.schema.get_field_index(path_col)).to_pylist()
-        sizes, shas, xxs = [], [], []
-        for p in paths:
-            size, sha, xx = file_digests(p)
-            sizes.append(size)
-            shas.append(sha)
-            xxs.append(xx)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(shas, pa.string()),
-             pa.array(xxs, pa.string())],
-            names=[path_col, "bytes", "sha1", "xxh64"],
-        )
+        found = [(parquet_rows(p), *file_digests(p)) for p in rb.column(path_col).to_pylist()]
+        added = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())]
+        yield pa.RecordBatch.from_arrays([*rb.columns, *added], names=[*rb.schema.names, *kinds])
